@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Marker the catalog uses for a movie without genres; it is kept as a genre value.
 NO_GENRES = "(no genres listed)"
@@ -14,7 +15,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _normalize_tag_batch(tags: pd.Series) -> pd.Series:
     # Unicode NFC, then surrounding white space removed, then the Unicode
     # default lower-case mapping; Spark has no built-in NFC normalization.

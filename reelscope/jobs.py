@@ -9,8 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.plans import rankings
+from reelscope.plans import activity, catalog, demographics, quality, rankings, tags
+from reelscope.operators import star
 from reelscope.sources import tables as T
+from reelscope.sources.sinks import read_back, write_table
+from reelscope.workspace import join_path, new_run_dir
 
 # ---------------------------------------------------------------- rankings
 
@@ -88,3 +91,215 @@ def half_star_top_by_season(spark: SparkSession, tables_dir: str, season: str =
     return rankings.top_rated_by_season(
         T.movies(spark, tables_dir), T.ratings(spark, tables_dir), season, k, rating_mode="truncate"
     )
+
+
+# ------------------------------------------------------------ demographics
+
+
+def demographic_activity(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return demographics.demographic_activity(T.users(spark, tables_dir), T.ratings(spark, tables_dir), k)
+
+
+def demographic_activity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.demographic_activity_by_year(T.users(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+def demographic_rating_propensity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.demographic_rating_propensity(T.users(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+def count_by_demographic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.count_by_demographic(T.users(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+def demographic_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.demographic_shares(T.users(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- activity
+
+
+def monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.monthly_activity(T.ratings(spark, tables_dir))
+
+
+def most_rated_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return activity.most_rated_movies(T.movies(spark, tables_dir), T.ratings(spark, tables_dir), k)
+
+
+def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.movie_rating_stats(T.ratings(spark, tables_dir))
+
+
+def movie_season_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.movie_season_profile(T.ratings(spark, tables_dir))
+
+
+def rating_value_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rating_value_distribution(T.ratings(spark, tables_dir))
+
+
+def half_star_share_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.half_star_share_by_year(T.ratings(spark, tables_dir))
+
+
+def user_activity_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.user_activity_profile(T.ratings(spark, tables_dir), T.users(spark, tables_dir))
+
+
+def rating_year_over_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rating_year_over_year(T.ratings(spark, tables_dir))
+
+
+def cumulative_movie_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.cumulative_movie_ratings(T.ratings(spark, tables_dir))
+
+
+def rater_cohort_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.rater_cohort_activity(T.ratings(spark, tables_dir))
+
+
+def late_rating_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return activity.late_rating_audit(T.ratings(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- quality
+
+
+def rating_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean and quarantined ratings to two tables; return the quarantine table."""
+    out = out_dir or new_run_dir(spark, "rating_validation")
+    clean, quarantine = quality.rating_validation(
+        T.ratings(spark, tables_dir), T.movies(spark, tables_dir), T.users(spark, tables_dir)
+    )
+    write_table(clean, join_path(out, "clean_ratings"))
+    write_table(quarantine, join_path(out, "quarantined_ratings"))
+    return read_back(spark, join_path(out, "quarantined_ratings"))
+
+
+def users_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.users_validation(T.users(spark, tables_dir))
+
+
+def orphan_ratings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_ratings_report(T.ratings(spark, tables_dir), T.movies(spark, tables_dir), T.users(spark, tables_dir))
+
+
+def duplicate_ratings_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_ratings_report(T.ratings(spark, tables_dir))
+
+
+def unrated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unrated_movies(T.movies(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+def latest_rating_per_pair(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the current rating per (user_id, movie_id), clustered by that key; return the table."""
+    out = out_dir or new_run_dir(spark, "latest_rating_per_pair")
+    current = quality.latest_rating_per_pair(T.ratings(spark, tables_dir))
+    path = join_path(out, "current_ratings")
+    write_table(current.sortWithinPartitions("user_id", "movie_id"), path)
+    return read_back(spark, path)
+
+
+def user_rerating_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.user_rerating_changes(T.ratings(spark, tables_dir))
+
+
+def typed_ratings_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "typed_ratings_load")
+    path = join_path(out, "typed_ratings")
+    write_table(quality.typed_ratings(T.ratings(spark, tables_dir)), path)
+    return read_back(spark, path)
+
+
+def typed_tags_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or new_run_dir(spark, "typed_tags_load")
+    path = join_path(out, "typed_tags")
+    write_table(quality.typed_tags(T.tags(spark, tables_dir)), path)
+    return read_back(spark, path)
+
+
+def rating_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.rating_calendar(T.ratings(spark, tables_dir))
+
+
+# ----------------------------------------------------------------- catalog
+
+
+def catalog_text_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse the raw delivery with its fixed schema and write the typed rows as a table."""
+    out = out_dir or new_run_dir(spark, "catalog_text_ingest")
+    path = join_path(out, "delivered_movies")
+    write_table(catalog.catalog_text_ingest(T.catalog_lines(spark, tables_dir)), path)
+    return read_back(spark, path)
+
+
+def catalog_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write quarantined delivery lines to their own table, apart from the parsed catalog."""
+    out = out_dir or new_run_dir(spark, "catalog_quarantine")
+    lines = T.catalog_lines(spark, tables_dir)
+    quarantined = catalog.catalog_quarantine(lines)
+    clean_lines = lines.join(quarantined.select("line_no"), "line_no", "left_anti")
+    write_table(catalog.catalog_text_ingest(clean_lines), join_path(out, "parsed_catalog"))
+    write_table(quarantined, join_path(out, "quarantined_lines"))
+    return read_back(spark, join_path(out, "quarantined_lines"))
+
+
+def catalog_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the delivery into the catalog and write the result as the new movies table."""
+    out = out_dir or new_run_dir(spark, "catalog_upsert")
+    path = join_path(out, "movies")
+    merged = catalog.catalog_upsert(T.movies(spark, tables_dir), T.catalog_lines(spark, tables_dir))
+    write_table(merged, path)
+    return read_back(spark, path)
+
+
+def movie_release_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.movie_release_years(T.movies(spark, tables_dir))
+
+
+def duplicate_titles_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return catalog.duplicate_titles_report(T.movies(spark, tables_dir))
+
+
+# -------------------------------------------------------------------- tags
+
+
+def normalized_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.normalized_tag_counts(T.tags(spark, tables_dir))
+
+
+def top_tags_per_movie(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
+    return tags.top_tags_per_movie(T.tags(spark, tables_dir), k)
+
+
+def tag_popularity_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_popularity_by_year(T.tags(spark, tables_dir))
+
+
+def tagged_movie_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tagged_movie_mean_ratings(T.tags(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+def genre_mean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.genre_mean_ratings(T.movies(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+def genre_share_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.genre_share_by_age(T.users(spark, tables_dir), T.ratings(spark, tables_dir), T.movies(spark, tables_dir))
+
+
+# ------------------------------------------------------------- star joins
+
+
+def join_movies_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.join_movies_ratings(T.movies(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+def join_users_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.join_users_ratings(T.users(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+def join_users_ratings_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return star.join_users_ratings_movies(T.users(spark, tables_dir), T.ratings(spark, tables_dir), T.movies(spark, tables_dir))

@@ -27,7 +27,11 @@ from reelscope.functions.text import genre_list, release_year
 from reelscope.operators.movie_groups import attach_catalog, mean_of, star_sums
 from reelscope.operators.ranking import asc_nulls_last, desc_nulls_last, top_k
 
-RANKING_ORDER = [desc_nulls_last("avg_rating"), asc_nulls_last("movie_id"), asc_nulls_last("title")]
+
+
+def ranking_order() -> list:
+    """Mean descending, then movie_id and title ascending, NULLs last throughout."""
+    return [desc_nulls_last("avg_rating"), asc_nulls_last("movie_id"), asc_nulls_last("title")]
 
 
 def _with_stars(ratings: DataFrame, rating_mode: str = "truncate") -> DataFrame:
@@ -36,7 +40,7 @@ def _with_stars(ratings: DataFrame, rating_mode: str = "truncate") -> DataFrame:
 
 def _ranked(groups: DataFrame, k: int, segment: list[str], out_segment: list[str]) -> DataFrame:
     g = groups.withColumn("avg_rating", mean_of())
-    ranked = top_k(g, RANKING_ORDER, k, partition_by=segment)
+    ranked = top_k(g, ranking_order(), k, partition_by=segment)
     return ranked.select(*out_segment, F.col("rank").cast("int").alias("rank"), "movie_id", "title", "avg_rating")
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("movies", "users", "ratings", "tags", "catalog_lines")
@@ -22,26 +24,35 @@ def duckdb_result(sql: str, tables_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, pd.Timestamp):
+        if pd.isna(v):
+            return None
+        v = v.to_pydatetime()
+    if isinstance(v, datetime.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, datetime.date):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 9)
+        # Integer columns with NULLs arrive as floats from pandas.
+        return int(v) if v.is_integer() and abs(v) < 2**53 else v
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
-    if hasattr(v, "tolist"):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
-    if pd.isna(v) if not isinstance(v, (tuple, str)) else False:
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
+    if v is pd.NaT or (not isinstance(v, str) and pd.isna(v)):
         return None
     return v
 
 
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = [tuple(_norm(v) for v in rec) for rec in pdf[columns].itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+    return sorted(rows, key=lambda r: tuple((x is None, type(x).__name__, repr(x) if isinstance(x, float) else str(x)) for x in r))
 
 
 def assert_same_rows(spark_df, sql: str, tables_dir: str, float_tol: float = 1e-9) -> None:
@@ -53,7 +64,7 @@ def assert_same_rows(spark_df, sql: str, tables_dir: str, float_tol: float = 1e-
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     for g, w in zip(got, want):
         for a, b in zip(g, w):
-            if isinstance(a, float) and isinstance(b, float):
+            if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
                 assert abs(a - b) <= float_tol * max(1.0, abs(b)), (g, w)
             else:
                 assert a == b, (g, w)
