@@ -13,6 +13,7 @@ from reelscope.plans import activity, catalog, demographics, quality, rankings,
 from reelscope.operators import star
 from reelscope.sources import tables as T
 from reelscope.sources.sinks import read_back, write_table
+from reelscope.streaming import jobs as streams
 from reelscope.workspace import join_path, new_run_dir
 
 # ---------------------------------------------------------------- rankings
@@ -303,3 +304,48 @@ def join_users_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_users_ratings_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return star.join_users_ratings_movies(T.users(spark, tables_dir), T.ratings(spark, tables_dir), T.movies(spark, tables_dir))
+
+
+# --------------------------------------------------------------- streaming
+# The table folder is consumed as a stream source: the table's file is the
+# one file that arrived. Progress and results go to a fresh run folder.
+
+
+def streaming_daily_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "streaming_daily_counts")
+    return streams.streaming_daily_counts(spark, tables_dir, run, file_glob="ratings.parquet")
+
+
+def streaming_windowed_counts_watermark(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "streaming_windowed_counts_watermark")
+    return streams.streaming_windowed_counts_watermark(spark, tables_dir, run, file_glob="ratings.parquet")
+
+
+def streaming_latest_rating_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "streaming_latest_rating_upsert")
+    return streams.streaming_latest_rating_upsert(spark, tables_dir, run, file_glob="ratings.parquet")
+
+
+def streaming_dedup_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "streaming_dedup_ingest")
+    return streams.streaming_dedup_ingest(spark, tables_dir, run, file_glob="ratings.parquet")
+
+
+def streaming_demographic_activity(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "streaming_demographic_activity")
+    return streams.streaming_demographic_activity(spark, tables_dir, T.users(spark, tables_dir), run, file_glob="ratings.parquet")
+
+
+def streaming_tag_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "streaming_tag_counts")
+    return streams.streaming_tag_counts(spark, tables_dir, run, file_glob="tags.parquet")
+
+
+def streaming_late_row_routing(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "streaming_late_row_routing")
+    return streams.streaming_late_row_routing(spark, tables_dir, run, file_glob="ratings.parquet")
+
+
+def streaming_top_rated(spark: SparkSession, tables_dir: str, k: int = 10, run_dir: str | None = None) -> DataFrame:
+    run = run_dir or new_run_dir(spark, "streaming_top_rated")
+    return streams.streaming_top_rated(spark, tables_dir, T.movies(spark, tables_dir), run, k, file_glob="ratings.parquet")
