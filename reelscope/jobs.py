@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.plans import activity, catalog, demographics, quality, rankings, tags
+from reelscope.plans import activity, approximate, catalog, demographics, quality, rankings, tags
 from reelscope.operators import star
 from reelscope.sources import tables as T
 from reelscope.sources.sinks import read_back, write_table
@@ -349,3 +349,22 @@ def streaming_late_row_routing(spark: SparkSession, tables_dir: str, run_dir: st
 def streaming_top_rated(spark: SparkSession, tables_dir: str, k: int = 10, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_top_rated")
     return streams.streaming_top_rated(spark, tables_dir, T.movies(spark, tables_dir), run, k, file_glob="ratings.parquet")
+
+
+# ------------------------------------------------------------- approximate
+
+
+def approx_distinct_raters_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_distinct_raters_per_movie(T.ratings(spark, tables_dir))
+
+
+def approx_distinct_users_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_distinct_users_per_month(T.ratings(spark, tables_dir))
+
+
+def approx_median_rating_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approximate.approx_median_rating_per_movie(T.ratings(spark, tables_dir))
+
+
+def approx_most_rated_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return approximate.approx_most_rated_movies(T.ratings(spark, tables_dir), k)
