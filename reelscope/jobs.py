@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.plans import activity, approximate, catalog, demographics, quality, rankings, tags
+from reelscope.plans import activity, approximate, catalog, demographics, models, quality, rankings, tags
 from reelscope.operators import star
 from reelscope.sources import tables as T
 from reelscope.sources.sinks import read_back, write_table
@@ -368,3 +368,19 @@ def approx_median_rating_per_movie(spark: SparkSession, tables_dir: str) -> Data
 
 def approx_most_rated_movies(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return approximate.approx_most_rated_movies(T.ratings(spark, tables_dir), k)
+
+
+# ------------------------------------------------------------------ models
+
+
+def rating_bias_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.rating_bias_model(T.ratings(spark, tables_dir))
+
+
+def rating_prediction_factorization(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit on ratings before 2008, save the model below the run folder, predict the later ratings."""
+    out = out_dir or new_run_dir(spark, "rating_prediction_factorization")
+    predictions = models.rating_prediction_factorization(T.ratings(spark, tables_dir), model_dir=join_path(out, "model"))
+    path = join_path(out, "predictions")
+    write_table(predictions, path)
+    return read_back(spark, path)
