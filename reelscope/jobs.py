@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelscope.plans import activity, approximate, catalog, demographics, models, quality, rankings, tags
+from reelscope.plans import activity, approximate, catalog, demographics, models, quality, rankings, reports, tags
 from reelscope.operators import star
 from reelscope.sources import tables as T
 from reelscope.sources.sinks import read_back, write_table
@@ -384,3 +384,51 @@ def rating_prediction_factorization(spark: SparkSession, tables_dir: str, out_di
     path = join_path(out, "predictions")
     write_table(predictions, path)
     return read_back(spark, path)
+
+
+# ----------------------------------------------------------------- reports
+
+FIVE_QUESTIONS = ("top_rated_all_time", "top_rated_by_year", "top_rated_by_age", "demographic_activity", "top_rated_by_season")
+THREE_QUESTIONS = ("top_rated_all_time", "top_rated_by_year", "top_rated_by_season")
+THREE_COLUMNS = ["question", "rank", "segment", "movie_id", "title", "avg_rating"]
+
+
+def _write_answers(spark: SparkSession, answers: dict, out: str, columns: list[str]) -> DataFrame:
+    for name, answer in answers.items():
+        write_table(reports.union_answers({name: answer}, columns), join_path(out, name))
+    return reports.union_answers({name: read_back(spark, join_path(out, name)).drop("question") for name in answers}, columns)
+
+
+def five_question_report(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    year: int = 2000,
+    age: int = 25,
+    season: str = "winter",
+) -> DataFrame:
+    """Answer the five standard questions, write each answer as its own table, return them all."""
+    out = out_dir or new_run_dir(spark, "five_question_report")
+    answers = reports.five_question_answers(
+        T.movies(spark, tables_dir), T.ratings(spark, tables_dir), T.users(spark, tables_dir), k, year, age, season
+    )
+    return _write_answers(spark, {q: answers[q] for q in FIVE_QUESTIONS}, out, reports.REPORT_COLUMNS)
+
+
+def three_question_report(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    k: int = 10,
+    year: int = 2000,
+    season: str = "winter",
+) -> DataFrame:
+    """Half-star layout: load movies, ratings and tags (typed, with their day), answer three questions.
+
+    The tags are loaded and written as the typed tags table; no answer uses them.
+    """
+    out = out_dir or new_run_dir(spark, "three_question_report")
+    write_table(quality.typed_tags(T.tags(spark, tables_dir)), join_path(out, "typed_tags"))
+    answers = reports.three_question_answers(T.movies(spark, tables_dir), T.ratings(spark, tables_dir), k, year, season)
+    return _write_answers(spark, {q: answers[q] for q in THREE_QUESTIONS}, out, THREE_COLUMNS)

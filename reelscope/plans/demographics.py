@@ -29,7 +29,11 @@ def count_by_demographic(users: DataFrame, ratings: DataFrame) -> DataFrame:
     unknown user counts for (NULL, NULL); a user without ratings counts
     once for their own group. Columns: age, gender, n_rows.
     """
-    per_user = _ratings_per_user(ratings)
+    return count_by_demographic_from_user_counts(users, _ratings_per_user(ratings))
+
+
+def count_by_demographic_from_user_counts(users: DataFrame, per_user: DataFrame) -> DataFrame:
+    """`count_by_demographic` over ratings already counted per user_id (column `n`)."""
     u = users.select("user_id", *DEMOGRAPHIC).alias("u")
     p = per_user.alias("p")
     joined = u.join(p, F.col("u.user_id") == F.col("p.user_id"), "full")
@@ -50,7 +54,12 @@ def demographic_activity(users: DataFrame, ratings: DataFrame, k: int = 10) -> D
     Shares are computed over all groups before the limit. Columns: rank,
     age, gender, n_rows, share, share_rounded.
     """
-    groups = demographic_shares(users, ratings)
+    return top_demographic_groups(count_by_demographic(users, ratings), k)
+
+
+def top_demographic_groups(counts: DataFrame, k: int = 10) -> DataFrame:
+    """Shares and top k of (age, gender, n_rows) activity counts."""
+    groups = share_of_total(counts, "n_rows", rounded_col="share_rounded")
     order = [desc_nulls_last("n_rows"), asc_nulls_last("age"), asc_nulls_last("gender")]
     ranked = top_k(groups, order, k)
     return ranked.select(F.col("rank").cast("int").alias("rank"), "age", "gender", "n_rows", "share", "share_rounded")

@@ -28,7 +28,6 @@ from reelscope.operators.movie_groups import attach_catalog, mean_of, star_sums
 from reelscope.operators.ranking import asc_nulls_last, desc_nulls_last, top_k
 
 
-
 def ranking_order() -> list:
     """Mean descending, then movie_id and title ascending, NULLs last throughout."""
     return [desc_nulls_last("avg_rating"), asc_nulls_last("movie_id"), asc_nulls_last("title")]
@@ -38,6 +37,16 @@ def _with_stars(ratings: DataFrame, rating_mode: str = "truncate") -> DataFrame:
     return ratings.withColumn("stars", stars_expr("rating", rating_mode))
 
 
+def ranked_groups(groups: DataFrame, k: int, segment: list[str] = (), out_segment: list[str] = ()) -> DataFrame:
+    """Top k ranking groups (sums per movie with titles) by mean, with rank."""
+    return _ranked(groups, k, list(segment), list(out_segment))
+
+
+def unrated_groups(movies: DataFrame, rated_ids: DataFrame) -> DataFrame:
+    """Catalog movies absent from `rated_ids`, as zero-count ranking groups."""
+    return _unrated(movies, rated_ids)
+
+
 def _ranked(groups: DataFrame, k: int, segment: list[str], out_segment: list[str]) -> DataFrame:
     g = groups.withColumn("avg_rating", mean_of())
     ranked = top_k(g, ranking_order(), k, partition_by=segment)
@@ -160,6 +169,13 @@ def _rater_segment_groups(
     group with NULL movie_id (and a NULL mean) to their segment.
     """
     per_pair = _per_user_movie(ratings, rating_mode)
+    return rater_segment_groups(users_in_segment, per_pair, movies, segment, with_unrated_users)
+
+
+def rater_segment_groups(
+    users_in_segment: DataFrame, per_pair: DataFrame, movies: DataFrame, segment: list[str], with_unrated_users: bool = True
+) -> DataFrame:
+    """`_rater_segment_groups` over ratings already reduced to sums per (user_id, movie_id)."""
     how = "left" if with_unrated_users else "inner"
     joined = users_in_segment.select("user_id", *segment).join(per_pair, "user_id", how)
     sums = joined.groupBy(*segment, "movie_id").agg(
