@@ -7,10 +7,13 @@ Parameters keep the documented defaults and can be passed by keyword.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from reelscope.plans import activity, approximate, catalog, demographics, models, quality, rankings, reports, tags
-from reelscope.operators import star
+from reelscope.functions import scalars
+from reelscope.functions.calendar import utc_date, utc_month, utc_year
+from reelscope.operators import ranking, segments, star
 from reelscope.sources import tables as T
 from reelscope.sources.sinks import read_back, write_table
 from reelscope.streaming import jobs as streams
@@ -432,3 +435,125 @@ def three_question_report(
     write_table(quality.typed_tags(T.tags(spark, tables_dir)), join_path(out, "typed_tags"))
     answers = reports.three_question_answers(T.movies(spark, tables_dir), T.ratings(spark, tables_dir), k, year, season)
     return _write_answers(spark, {q: answers[q] for q in THREE_QUESTIONS}, out, THREE_COLUMNS)
+
+
+# ---------------------------------------------------- steps and functions
+# The row-level steps and column functions the reports are built from,
+# each applied to the whole ratings feed (or the star joins) as a job.
+
+
+def write_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the all-time ranking as a CSV report table with a header and read it back typed."""
+    out = out_dir or new_run_dir(spark, "write_report")
+    answer = rankings.top_rated_all_time(T.movies(spark, tables_dir), T.ratings(spark, tables_dir))
+    path = join_path(out, "top_rated_all_time_csv")
+    write_table(answer, path, fmt="csv")
+    return read_back(spark, path, schema=answer.schema, fmt="csv")
+
+
+def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return segments.with_rating_calendar(T.ratings(spark, tables_dir)).select(
+        "user_id", "movie_id", "rating", "ts", "stars", "event_date", "year", "month", "season"
+    )
+
+
+def drop_join_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies-ratings full outer join keeping the ratings' movie id and dropping the catalog's."""
+    return star.outer_join_keep_key(
+        T.ratings(spark, tables_dir).select("movie_id", "user_id", "rating"),
+        T.movies(spark, tables_dir).select("movie_id", "title"),
+        "movie_id",
+        keep="left",
+    )
+
+
+def filter_segment(spark: SparkSession, tables_dir: str, column: str = "year", value: int = 2000) -> DataFrame:
+    calendar = segments.with_rating_calendar(T.ratings(spark, tables_dir))
+    return segments.filter_segment(calendar, column, value).select("user_id", "movie_id", "stars", "year")
+
+
+def fill_missing_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    calendar = segments.with_rating_calendar(T.ratings(spark, tables_dir)).select("user_id", "movie_id", "month")
+    return segments.fill_missing_month(calendar)
+
+
+def label_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+    months = T.ratings(spark, tables_dir).select("user_id", "movie_id", utc_month("ts").alias("month"))
+    return segments.label_season(months)
+
+
+def avg_rating_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean whole-star rating per (UTC year, movie_id)."""
+    r = T.ratings(spark, tables_dir).withColumn("year", utc_year("ts"))
+    return activity.avg_rating_by_group(r, ["year", "movie_id"])
+
+
+def count_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of the users-ratings full outer join, counted from per-user counts without materializing it."""
+    counts = demographics.count_by_demographic(T.users(spark, tables_dir), T.ratings(spark, tables_dir))
+    return counts.agg(F.coalesce(F.sum("n_rows"), F.lit(0)).cast("long").alias("n_rows"))
+
+
+def share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return demographics.demographic_shares(T.users(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
+def divide_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each (age, gender) group's activity divided by the total, as a double."""
+    counts = demographics.count_by_demographic(T.users(spark, tables_dir), T.ratings(spark, tables_dir))
+    total = F.sum("n_rows").over(Window.partitionBy())
+    return counts.select("age", "gender", "n_rows", scalars.divide_ratio(F.col("n_rows"), total).alias("share"))
+
+
+def round_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each (age, gender) group's share rounded half up to two decimals."""
+    shares = divide_ratio(spark, tables_dir)
+    return shares.withColumn("share_rounded", scalars.round_share("share", 2))
+
+
+def sort_desc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every movie group sorted by mean rating, highest first (ties by movie_id, title)."""
+    means = rankings.movie_mean_ratings(T.movies(spark, tables_dir), T.ratings(spark, tables_dir))
+    return ranking.sort_desc(means, "avg_rating", "movie_id", "title")
+
+
+def top_k(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The k movie groups with the most ratings rows (ties by movie_id)."""
+    means = rankings.movie_mean_ratings(T.movies(spark, tables_dir), T.ratings(spark, tables_dir))
+    order = ranking.ranking_order("n_rows", "movie_id")
+    return ranking.top_k(means, order, k).select("rank", "movie_id", "title", "n_rows")
+
+
+def _rating_columns(spark: SparkSession, tables_dir: str, **columns) -> DataFrame:
+    r = T.ratings(spark, tables_dir)
+    return r.select("user_id", "movie_id", "rating", "ts", *[c.alias(n) for n, c in columns.items()])
+
+
+def cast_int(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rating_columns(spark, tables_dir, rating_int=scalars.cast_int("rating"))
+
+
+def truncate_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rating_columns(spark, tables_dir, rating_truncated=scalars.truncate_rating("rating"))
+
+
+def cast_double(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rating_columns(
+        spark, tables_dir, rating_double=scalars.cast_double("rating"), ts_seconds=scalars.cast_double("ts")
+    )
+
+
+def epoch_to_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rating_columns(spark, tables_dir, rated_at=scalars.epoch_to_timestamp("ts"))
+
+
+def format_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rating_columns(spark, tables_dir, day_text=F.date_format(utc_date("ts"), "yyyy-MM-dd"))
+
+
+def extract_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rating_columns(spark, tables_dir, year=utc_year("ts"))
+
+
+def extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _rating_columns(spark, tables_dir, month=utc_month("ts"))

@@ -15,6 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def outer_join_keep_key(left: DataFrame, right: DataFrame, key: str, keep: str = "left") -> DataFrame:
+    """Full outer equi-join on `key` keeping only one side's key column.
+
+    Rows unmatched on the kept side get a NULL key; the keys are never
+    coalesced. The other columns of both sides follow, left first.
+    """
+    lhs, rhs = left.alias("l"), right.alias("r")
+    kept = F.col(f"l.{key}") if keep == "left" else F.col(f"r.{key}")
+    others = [F.col(f"l.{c}") for c in left.columns if c != key] + [F.col(f"r.{c}") for c in right.columns if c != key]
+    return lhs.join(rhs, F.col(f"l.{key}") == F.col(f"r.{key}"), "full").select(kept.alias(key), *others)
+
+
 def join_movies_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Every movie/rating pair with equal movie_id, plus unmatched rows of both sides.
 
