@@ -72,13 +72,13 @@ def is_half_star(rating: Column | str) -> Column:
     return _fraction_digits(trim_ws(rating)).rlike(r"^50*$")
 
 
-def is_in_star_range(rating: Column | str) -> Column:
-    """For a valid star text: True when the value is a multiple of 0.5 from 0.5 to 5.
+def is_in_star_range(text: Column | str) -> Column:
+    """For a valid, already trimmed star text: True when it is a multiple of 0.5 from 0.5 to 5.
 
     Decided exactly on the digits: a whole number 1..5 (any number of
     trailing zero decimals) or a half number 0.5..4.5.
     """
-    t = trim_ws(rating)
+    t = _col(text)
     whole = F.regexp_extract(t, r"^([0-9]+)", 1)
     # Strip leading zeros so '0004' compares as 4; a very long digit run overflows to NULL.
     whole_value = F.regexp_replace(whole, r"^0+(?=[0-9])", "").try_cast("long")

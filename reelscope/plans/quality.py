@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.calendar import season_of_month, utc_date, utc_month, utc_year
-from reelscope.functions.ratings import is_in_star_range, is_valid_star_text, whole_stars
+from reelscope.functions.ratings import UNSIGNED_DECIMAL, is_in_star_range, trim_ws, whole_stars
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "received_at"]
 
@@ -58,29 +58,40 @@ def rating_reasons(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
 
     Checks, in order: bad_rating, out_of_range, no_time, unknown_movie,
     unknown_user, repeat (k-1 of k rows identical in all five columns).
+    The catalog and rater id sets join as small dimension tables; the
+    text checks run once per row on the trimmed text.
     """
     r = _flag_known(ratings, movies.select("movie_id"), "movie_id", "__known_movie")
     r = _flag_known(r, users.select("user_id"), "user_id", "__known_user")
-    reason = (
-        F.when(~is_valid_star_text("rating"), "bad_rating")
-        .when(~is_in_star_range("rating"), "out_of_range")
+    r = r.withColumn("__txt", trim_ws("rating"))
+    checked = r.select(
+        *RATING_COLUMNS,
+        F.coalesce(F.col("__txt").rlike(UNSIGNED_DECIMAL), F.lit(False)).alias("__valid"),
+        is_in_star_range(F.col("__txt")).alias("__in_range"),
+        "__known_movie",
+        "__known_user",
+    )
+    first_failure = (
+        F.when(~F.col("__valid"), "bad_rating")
+        .when(~F.col("__in_range"), "out_of_range")
         .when(F.col("ts").isNull(), "no_time")
         .when(~F.col("__known_movie"), "unknown_movie")
         .when(~F.col("__known_user"), "unknown_user")
     )
-    r = r.withColumn("reason", reason).drop("__known_movie", "__known_user")
-    flagged = r.where(F.col("reason").isNull())
-    rest = r.where(F.col("reason").isNotNull())
-    # Copies share every value, so they share every earlier reason: only
-    # otherwise-clean rows need repeat detection.
-    repeats = mark_exact_repeats(flagged.select(*RATING_COLUMNS)).withColumn(
-        "reason", F.when(F.col("is_repeat"), F.lit("repeat"))
-    ).drop("is_repeat")
-    return rest.select(*RATING_COLUMNS, "reason").unionByName(repeats.select(*RATING_COLUMNS, "reason"))
+    with_reason = checked.select(*RATING_COLUMNS, first_failure.alias("__reason"))
+    # Copies share every value and therefore every earlier reason, so one
+    # repeat pass over all rows (keyed by the five columns) is enough.
+    marked = mark_exact_repeats(with_reason)
+    reason = F.coalesce(F.col("__reason"), F.when(F.col("is_repeat"), F.lit("repeat")))
+    return marked.select(*RATING_COLUMNS, reason.alias("reason"))
 
 
 def rating_validation(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split the feed into (clean rows, quarantined rows with their reason)."""
+    """Split the feed into (clean rows, quarantined rows with their reason).
+
+    Both come from one evaluation of `rating_reasons` when the caller
+    persists it; see the validation job.
+    """
     reasons = rating_reasons(ratings, movies, users)
     clean = reasons.where(F.col("reason").isNull()).select(*RATING_COLUMNS)
     quarantine = reasons.where(F.col("reason").isNotNull())

@@ -150,15 +150,6 @@ def top_rated_every_season(movies: DataFrame, ratings: DataFrame, k: int = 10, r
 # ------------------------------------------------------ rater demographics
 
 
-def _per_user_movie(ratings: DataFrame, rating_mode: str) -> DataFrame:
-    """Ratings reduced to sums per (user_id, movie_id) before meeting the users table.
-
-    The busy rater's repeated ratings collapse here, with map-side partial
-    aggregation, so the join on user_id sees at most one row per movie.
-    """
-    return star_sums(_with_stars(ratings, rating_mode), ["user_id", "movie_id"])
-
-
 def _rater_segment_groups(
     users_in_segment: DataFrame, ratings: DataFrame, movies: DataFrame, segment: list[str], rating_mode: str,
     with_unrated_users: bool = True,
@@ -168,19 +159,40 @@ def _rater_segment_groups(
     With `with_unrated_users`, users of a segment without any rating add one
     group with NULL movie_id (and a NULL mean) to their segment.
     """
-    per_pair = _per_user_movie(ratings, rating_mode)
-    return rater_segment_groups(users_in_segment, per_pair, movies, segment, with_unrated_users)
+    raters = ratings.select("user_id").distinct() if with_unrated_users else None
+    return rater_segment_groups(users_in_segment, _with_stars(ratings, rating_mode), movies, segment, raters)
 
 
 def rater_segment_groups(
-    users_in_segment: DataFrame, per_pair: DataFrame, movies: DataFrame, segment: list[str], with_unrated_users: bool = True
+    users_in_segment: DataFrame,
+    rated: DataFrame,
+    movies: DataFrame,
+    segment: list[str],
+    raters: DataFrame | None = None,
 ) -> DataFrame:
-    """`_rater_segment_groups` over ratings already reduced to sums per (user_id, movie_id)."""
-    how = "left" if with_unrated_users else "inner"
-    joined = users_in_segment.select("user_id", *segment).join(per_pair, "user_id", how)
-    sums = joined.groupBy(*segment, "movie_id").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_stars").alias("n_stars"), F.sum("sum_stars").alias("sum_stars")
-    )
+    """Star sums per (segment, movie_id) of the ratings (with `stars`) by the segment's users.
+
+    The ratings feed is the streamed side of an inner join with the
+    segment's users, so it is never shuffled when the users side is small
+    enough to broadcast, and a busy rater's partition can be split by
+    adaptive execution when it is not. With `raters` (the distinct user
+    ids that have ratings), users of a segment without any rating add one
+    group with NULL movie_id and a NULL mean.
+    """
+    seg = users_in_segment.select("user_id", *segment)
+    joined = rated.join(seg, "user_id", "inner")
+    sums = star_sums(joined, [*segment, "movie_id"])
+    if raters is not None:
+        idle = (
+            seg.join(raters, "user_id", "left_anti")
+            .select(*segment)
+            .distinct()
+            .withColumn("movie_id", F.lit(None).cast("long"))
+            .withColumn("n_rows", F.lit(0).cast("long"))
+            .withColumn("n_stars", F.lit(0).cast("long"))
+            .withColumn("sum_stars", F.lit(None).cast("long"))
+        )
+        sums = sums.unionByName(idle)
     titles = movies.select("movie_id", "title")
     return sums.join(titles, "movie_id", "left")
 

@@ -6,11 +6,12 @@ builds two shared aggregates and answers every question from them:
 
 * star sums per (UTC year, season, movie_id): the all-time, one-year and
   one-season rankings are all sums over it;
-* star sums per (user_id, movie_id): the age ranking joins it to the
-  raters, and the demographic activity sums it per user.
+* row counts per user_id: the demographic activity joins them to the
+  raters, and they tell which raters of an age have ratings at all.
 
-Both are persisted for the duration of the report, so the feed is
-shuffled twice, whatever the number of questions. Each answer equals the
+Both are persisted for the duration of the report. The age ranking reads
+only the ratings of that age's raters, through a join on the streamed
+ratings side. Each answer equals the
 stand-alone report of the same name with the same parameters.
 """
 
@@ -86,11 +87,12 @@ def five_question_answers(
 ) -> dict[str, DataFrame]:
     """The five answers, keyed by question name, each in its own report's columns."""
     cal = _calendar_sums(ratings).persist()
-    per_pair = star_sums(ratings.withColumn("stars", whole_stars("rating")), ["user_id", "movie_id"]).persist()
+    per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).persist()
     answers = _calendar_answers(movies, cal, k, year, season)
-    age_groups = rankings.rater_segment_groups(users.where(F.col("age") == age), per_pair, movies, ["age"])
+    rated = ratings.withColumn("stars", whole_stars("rating"))
+    seg_users = users.where(F.col("age") == age)
+    age_groups = rankings.rater_segment_groups(seg_users, rated, movies, ["age"], raters=per_user.select("user_id"))
     answers["top_rated_by_age"] = rankings.ranked_groups(age_groups, k, [], []).withColumn("segment", F.lit(str(age)))
-    per_user = per_pair.groupBy("user_id").agg(F.sum("n_rows").alias("n"))
     counts = demographics.count_by_demographic_from_user_counts(users, per_user)
     answers["demographic_activity"] = demographics.top_demographic_groups(counts, k).withColumn(
         "segment", F.lit(None).cast("string")
