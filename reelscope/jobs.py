@@ -560,3 +560,7 @@ def extract_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _rating_columns(spark, tables_dir, month=utc_month("ts"))
+
+
+def movie_similarity_neighbors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    return models.movie_similarity_neighbors(T.ratings(spark, tables_dir), k)
