@@ -564,3 +564,18 @@ def extract_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def movie_similarity_neighbors(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     return models.movie_similarity_neighbors(T.ratings(spark, tables_dir), k)
+
+
+def user_top_k_recommendations(spark: SparkSession, tables_dir: str, k: int = 10, out_dir: str | None = None) -> DataFrame:
+    """Fit the rating model, save it below the run folder, and recommend k unseen movies per known rater."""
+    out = out_dir or new_run_dir(spark, "user_top_k_recommendations")
+    recs = models.user_top_k_recommendations(
+        T.ratings(spark, tables_dir), T.movies(spark, tables_dir), T.users(spark, tables_dir), k, model_dir=join_path(out, "model")
+    )
+    path = join_path(out, "recommendations")
+    write_table(recs, path)
+    return read_back(spark, path)
+
+
+def movie_taste_clusters(spark: SparkSession, tables_dir: str, n_clusters: int = 8) -> DataFrame:
+    return models.movie_taste_clusters(T.ratings(spark, tables_dir), T.movies(spark, tables_dir), n_clusters)
