@@ -18,6 +18,9 @@ SIGNED_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # The same without a sign, which is what a valid star value looks like.
 UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
 
+# The star texts a clean feed delivers: whole and half stars from 0.5 to 5.
+COMMON_STAR_TEXTS = ("0.5", "1", "1.5", "2", "2.5", "3", "3.5", "4", "4.5", "5")
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -35,15 +38,20 @@ def whole_stars(rating: Column | str) -> Column:
     is not a signed decimal number ('1e1', 'NaN', '3,5', '', NULL) gives
     NULL. There is no range check: callers decide what is in range.
     """
-    t = trim_ws(rating)
+    raw = _col(rating)
+    t = trim_ws(raw)
     integer_part = F.regexp_extract(t, r"^([+-]?[0-9]+)", 1)
-    return F.when(t.rlike(SIGNED_DECIMAL), integer_part.try_cast("int"))
+    # Clean texts skip the regular expressions: their first character is the whole star.
+    return F.when(raw.isin(*COMMON_STAR_TEXTS), F.substring(raw, 1, 1).cast("int")).when(
+        t.rlike(SIGNED_DECIMAL), integer_part.try_cast("int")
+    )
 
 
 def exact_stars(rating: Column | str) -> Column:
     """Rating text read as a decimal number, keeping half stars (3.5)."""
-    t = trim_ws(rating)
-    return F.when(t.rlike(SIGNED_DECIMAL), t.try_cast("double"))
+    raw = _col(rating)
+    t = trim_ws(raw)
+    return F.when(raw.isin(*COMMON_STAR_TEXTS), raw.cast("double")).when(t.rlike(SIGNED_DECIMAL), t.try_cast("double"))
 
 
 def stars(rating: Column | str, mode: str = "truncate") -> Column:
@@ -57,7 +65,10 @@ def stars(rating: Column | str, mode: str = "truncate") -> Column:
 
 def is_valid_star_text(rating: Column | str) -> Column:
     """True when the trimmed text is an unsigned decimal number; NULL text gives False."""
-    return F.coalesce(trim_ws(rating).rlike(UNSIGNED_DECIMAL), F.lit(False))
+    raw = _col(rating)
+    return F.when(raw.isin(*COMMON_STAR_TEXTS), F.lit(True)).otherwise(
+        F.coalesce(trim_ws(raw).rlike(UNSIGNED_DECIMAL), F.lit(False))
+    )
 
 
 def _fraction_digits(t: Column) -> Column:
@@ -69,7 +80,11 @@ def is_half_star(rating: Column | str) -> Column:
 
     Decided on the digits themselves, so no floating-point rounding is involved.
     """
-    return _fraction_digits(trim_ws(rating)).rlike(r"^50*$")
+    raw = _col(rating)
+    halves = [t for t in COMMON_STAR_TEXTS if t.endswith(".5")]
+    return F.when(raw.isin(*COMMON_STAR_TEXTS), raw.isin(*halves)).otherwise(
+        _fraction_digits(trim_ws(raw)).rlike(r"^50*$")
+    )
 
 
 def is_in_star_range(text: Column | str) -> Column:
@@ -89,3 +104,9 @@ def is_in_star_range(text: Column | str) -> Column:
         (frac_zero & whole_value.between(1, 5)) | (frac_half & whole_value.between(0, 4)),
         F.lit(False),
     )
+
+
+def is_valid_star_value(rating: Column | str) -> Column:
+    """True when the rating text is a valid star value: 0.5 to 5 in steps of 0.5 (after trimming)."""
+    raw = _col(rating)
+    return F.when(raw.isin(*COMMON_STAR_TEXTS), F.lit(True)).otherwise(is_in_star_range(trim_ws(raw)))

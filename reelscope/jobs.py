@@ -400,9 +400,19 @@ THREE_COLUMNS = ["question", "rank", "segment", "movie_id", "title", "avg_rating
 
 
 def _write_answers(spark: SparkSession, answers: dict, out: str, columns: list[str]) -> DataFrame:
-    for name, answer in answers.items():
-        write_table(reports.union_answers({name: answer}, columns), join_path(out, name))
-    return reports.union_answers({name: read_back(spark, join_path(out, name)).drop("question") for name in answers}, columns)
+    """Compute all answers once, write each as its own table, and return the tables as written."""
+    union = reports.union_answers(answers, columns).persist()
+    try:
+        for name in answers:
+            write_table(union.where(F.col("question") == name), join_path(out, name))
+    finally:
+        union.unpersist()
+    schema = reports.union_answers(answers, columns).schema
+    parts = [read_back(spark, join_path(out, name), schema) for name in answers]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
 
 
 def five_question_report(

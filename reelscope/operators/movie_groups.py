@@ -39,40 +39,40 @@ def attach_catalog(
     segment: Sequence[str] = (),
     include_unrated: bool = False,
     pool_unknown: bool = True,
+    unrated_segment: dict | None = None,
 ) -> DataFrame:
-    """Turn per-(segment, movie_id) sums into ranking groups with titles.
+    """Turn per-(segment, movie_id) sums into ranking groups with titles, in one join.
 
     * Known movies keep their id and get their catalog title.
     * Ratings of ids in no movies row either pool into one group per
       segment with NULL movie_id and NULL title (`pool_unknown=True`), or
       keep their own id with a NULL title.
-    * With `include_unrated`, movies without any row in `sums` are added
-      with zero counts (only meaningful without a segment).
+    * With `include_unrated`, catalog movies without any row in `sums` are
+      added with zero counts; their segment columns take the values in
+      `unrated_segment` (NULL otherwise).
 
-    Output: *segment, movie_id, title, n_rows, n_stars, sum_stars.
+    The sums meet the catalog once (a left join, or a full outer join when
+    unrated movies count), and a small regroup over the joined rows pools
+    the unknown ids. Output: *segment, movie_id, title, n_rows, n_stars,
+    sum_stars.
     """
     seg = list(segment)
-    catalog = movies.select("movie_id", "title")
-    known = sums.join(catalog, "movie_id", "inner")
-    unknown = sums.join(catalog.select("movie_id"), "movie_id", "left_anti")
-    if pool_unknown:
-        unknown = (
-            unknown.groupBy(*seg)
-            .agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
-            .where(F.col("n_rows") > 0)
-            .withColumn("movie_id", F.lit(None).cast("long"))
-        )
-    unknown = unknown.withColumn("title", F.lit(None).cast("string"))
-    cols = [*seg, "movie_id", "title", *SUM_COLUMNS]
-    out = known.select(*cols).unionByName(unknown.select(*cols))
-    if include_unrated:
-        if seg:
-            raise ValueError("include_unrated applies to unsegmented groups only")
-        unrated = (
-            catalog.join(sums.select("movie_id"), "movie_id", "left_anti")
-            .withColumn("n_rows", F.lit(0).cast("long"))
-            .withColumn("n_stars", F.lit(0).cast("long"))
-            .withColumn("sum_stars", F.lit(None).cast("long"))
-        )
-        out = out.unionByName(unrated.select(*cols))
-    return out
+    fills = unrated_segment or {}
+    catalog = movies.select(F.col("movie_id").alias("__cid"), F.col("title").alias("__title"))
+    joined = sums.join(catalog, F.col("movie_id") == F.col("__cid"), "full" if include_unrated else "left")
+    unrated = F.col("movie_id").isNull()
+    seg_cols = [F.when(unrated, F.lit(fills.get(c))).otherwise(F.col(c)).alias(c) if c in fills else F.col(c) for c in seg]
+    movie_id = F.col("__cid") if pool_unknown else F.coalesce(F.col("__cid"), F.col("movie_id"))
+    rows = joined.select(
+        *seg_cols,
+        movie_id.alias("movie_id"),
+        F.col("__title").alias("title"),
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("long").alias("n_rows"),
+        F.coalesce(F.col("n_stars"), F.lit(0)).cast("long").alias("n_stars"),
+        F.col("sum_stars"),
+    )
+    if not pool_unknown:
+        return rows
+    return rows.groupBy(*seg, "movie_id", "title").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_stars").alias("n_stars"), F.sum("sum_stars").alias("sum_stars")
+    )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.calendar import season_of_month, utc_date, utc_month, utc_year
-from reelscope.functions.ratings import UNSIGNED_DECIMAL, is_in_star_range, trim_ws, whole_stars
+from reelscope.functions.ratings import is_valid_star_text, is_valid_star_value, whole_stars
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "received_at"]
 
@@ -63,11 +63,10 @@ def rating_reasons(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
     """
     r = _flag_known(ratings, movies.select("movie_id"), "movie_id", "__known_movie")
     r = _flag_known(r, users.select("user_id"), "user_id", "__known_user")
-    r = r.withColumn("__txt", trim_ws("rating"))
     checked = r.select(
         *RATING_COLUMNS,
-        F.coalesce(F.col("__txt").rlike(UNSIGNED_DECIMAL), F.lit(False)).alias("__valid"),
-        is_in_star_range(F.col("__txt")).alias("__in_range"),
+        is_valid_star_text("rating").alias("__valid"),
+        is_valid_star_value("rating").alias("__in_range"),
         "__known_movie",
         "__known_user",
     )

@@ -130,23 +130,21 @@ def top_rated_by_season(
     """
     if season not in SEASONS:
         raise ValueError(f"season must be one of {SEASONS}")
-    sums = _season_sums(ratings, rating_mode)
-    in_season = sums.where(F.col("season") == season).drop("season")
-    groups = attach_catalog(in_season, movies)
-    if season == "winter":
-        groups = groups.unionByName(_unrated(movies, sums.select("movie_id")))
-    return _ranked(groups, k, [], []).select(F.lit(season).alias("season"), "*")
+    groups = season_groups(_season_sums(ratings, rating_mode), movies).where(F.col("season") == season)
+    return _ranked(groups, k, [], ["season"])
 
 
 def top_rated_every_season(movies: DataFrame, ratings: DataFrame, k: int = 10, rating_mode: str = "truncate") -> DataFrame:
     """For each of the four seasons, its top k (as `top_rated_by_season`)."""
-    sums = _season_sums(ratings, rating_mode)
-    groups = attach_catalog(sums, movies, segment=["season"])
-    unrated = _unrated(movies, sums.select("movie_id")).withColumn("season", F.lit("winter"))
-    groups = groups.unionByName(unrated)
+    groups = season_groups(_season_sums(ratings, rating_mode), movies)
     return _ranked(groups, k, ["season"], ["season"])
 
 
+def season_groups(sums: DataFrame, movies: DataFrame) -> DataFrame:
+    """Ranking groups per season from per-(season, movie_id) sums; never-rated movies are winter groups."""
+    return attach_catalog(sums, movies, segment=["season"], include_unrated=True, unrated_segment={"season": "winter"})
+
+
 # ------------------------------------------------------ rater demographics
 
 

@@ -54,13 +54,13 @@ def _resum(sums: DataFrame, keys: list[str]) -> DataFrame:
 def _calendar_answers(movies: DataFrame, cal: DataFrame, k: int, year: int, season: str) -> dict[str, DataFrame]:
     all_groups = attach_catalog(_resum(cal, ["movie_id"]), movies, include_unrated=True)
     year_groups = attach_catalog(_resum(cal.where(F.col("year") == year), ["movie_id"]), movies)
-    season_groups = attach_catalog(_resum(cal.where(F.col("season") == season), ["movie_id"]), movies)
-    if season == "winter":
-        season_groups = season_groups.unionByName(rankings.unrated_groups(movies, cal.select("movie_id")))
+    season_groups = rankings.season_groups(_resum(cal, ["season", "movie_id"]), movies).where(F.col("season") == season)
     return {
         "top_rated_all_time": rankings.ranked_groups(all_groups, k).withColumn("segment", F.lit(None).cast("string")),
         "top_rated_by_year": rankings.ranked_groups(year_groups, k).withColumn("segment", F.lit(str(year))),
-        "top_rated_by_season": rankings.ranked_groups(season_groups, k).withColumn("segment", F.lit(season)),
+        "top_rated_by_season": rankings.ranked_groups(season_groups.drop("season"), k).withColumn(
+            "segment", F.lit(season)
+        ),
     }
 
 
