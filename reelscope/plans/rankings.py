@@ -42,28 +42,12 @@ def ranked_groups(groups: DataFrame, k: int, segment: list[str] = (), out_segmen
     return _ranked(groups, k, list(segment), list(out_segment))
 
 
-def unrated_groups(movies: DataFrame, rated_ids: DataFrame) -> DataFrame:
-    """Catalog movies absent from `rated_ids`, as zero-count ranking groups."""
-    return _unrated(movies, rated_ids)
-
-
 def _ranked(groups: DataFrame, k: int, segment: list[str], out_segment: list[str]) -> DataFrame:
     g = groups.withColumn("avg_rating", mean_of())
     ranked = top_k(g, ranking_order(), k, partition_by=segment)
     return ranked.select(*out_segment, F.col("rank").cast("int").alias("rank"), "movie_id", "title", "avg_rating")
 
 
-def _unrated(movies: DataFrame, rated_ids: DataFrame) -> DataFrame:
-    """Catalog movies with no ratings row at all, as zero-count groups."""
-    return (
-        movies.select("movie_id", "title")
-        .join(rated_ids, "movie_id", "left_anti")
-        .withColumn("n_rows", F.lit(0).cast("long"))
-        .withColumn("n_stars", F.lit(0).cast("long"))
-        .withColumn("sum_stars", F.lit(None).cast("long"))
-    )
-
-
 # ---------------------------------------------------------------- all time
 
 

@@ -20,8 +20,16 @@ from reelscope.operators.ranking import asc_nulls_last, top_k
 
 
 def normalized_tags(tags: DataFrame) -> DataFrame:
-    """Tags rows with `tag` normalized; rows whose tag is null or blank are dropped."""
-    return tags.withColumn("tag", normalize_tag("tag")).where(F.col("tag").isNotNull())
+    """Tags rows with `tag` normalized; rows whose tag is null or blank are dropped.
+
+    Python normalizes each distinct raw spelling once: the distinct
+    spellings form a dictionary that is joined back on the raw text, so
+    the Python work follows the number of spellings, not of tag rows.
+    """
+    spellings = tags.select(F.col("tag").alias("__raw")).where(F.col("__raw").isNotNull()).distinct()
+    dictionary = spellings.withColumn("__norm", normalize_tag("__raw")).where(F.col("__norm").isNotNull())
+    joined = tags.join(dictionary, tags["tag"] == dictionary["__raw"], "inner")
+    return joined.withColumn("tag", F.col("__norm")).drop("__raw", "__norm")
 
 
 def normalized_tag_counts(tags: DataFrame) -> DataFrame:

@@ -41,7 +41,9 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<movie_id:bigint,title:string>" in plan
 
 
-def test_ratings_aggregate_before_the_catalog_join(spark, sf0001):
-    plan = _formatted(jobs.top_rated_all_time(spark, sf0001))
-    # The ratings scan feeds a partial aggregate, not a join.
-    assert "HashAggregate" in plan and "SortMergeJoin FullOuter" not in plan
+@pytest.mark.parametrize("name", ["top_rated_all_time", "top_rated_by_season", "top_rated_every_season", "movie_mean_ratings"])
+def test_ratings_are_scanned_once_and_aggregated_before_the_catalog(spark, sf0001, name):
+    plan = _formatted(getattr(jobs, name)(spark, sf0001))
+    scans = [line for line in plan.splitlines() if line.startswith("Location:") and "ratings.parquet" in line]
+    assert len(scans) == 1
+    assert "partial_sum" in plan
