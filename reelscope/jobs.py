@@ -399,7 +399,7 @@ THREE_QUESTIONS = ("top_rated_all_time", "top_rated_by_year", "top_rated_by_seas
 THREE_COLUMNS = ["question", "rank", "segment", "movie_id", "title", "avg_rating"]
 
 
-def _write_answers(spark: SparkSession, answers: dict, out: str, columns: list[str]) -> DataFrame:
+def _write_answers(spark: SparkSession, answers: dict, out: str, columns: list[str], cached: list) -> DataFrame:
     """Compute all answers once, write each as its own table, and return the tables as written."""
     union = reports.union_answers(answers, columns).persist()
     try:
@@ -407,6 +407,8 @@ def _write_answers(spark: SparkSession, answers: dict, out: str, columns: list[s
             write_table(union.where(F.col("question") == name), join_path(out, name))
     finally:
         union.unpersist()
+        for df in cached:
+            df.unpersist()
     schema = reports.union_answers(answers, columns).schema
     parts = [read_back(spark, join_path(out, name), schema) for name in answers]
     result = parts[0]
@@ -426,10 +428,11 @@ def five_question_report(
 ) -> DataFrame:
     """Answer the five standard questions, write each answer as its own table, return them all."""
     out = out_dir or new_run_dir(spark, "five_question_report")
+    cached: list = []
     answers = reports.five_question_answers(
-        T.movies(spark, tables_dir), T.ratings(spark, tables_dir), T.users(spark, tables_dir), k, year, age, season
+        T.movies(spark, tables_dir), T.ratings(spark, tables_dir), T.users(spark, tables_dir), k, year, age, season, cached
     )
-    return _write_answers(spark, {q: answers[q] for q in FIVE_QUESTIONS}, out, reports.REPORT_COLUMNS)
+    return _write_answers(spark, {q: answers[q] for q in FIVE_QUESTIONS}, out, reports.REPORT_COLUMNS, cached)
 
 
 def three_question_report(
@@ -446,8 +449,9 @@ def three_question_report(
     """
     out = out_dir or new_run_dir(spark, "three_question_report")
     write_table(quality.typed_tags(T.tags(spark, tables_dir)), join_path(out, "typed_tags"))
-    answers = reports.three_question_answers(T.movies(spark, tables_dir), T.ratings(spark, tables_dir), k, year, season)
-    return _write_answers(spark, {q: answers[q] for q in THREE_QUESTIONS}, out, THREE_COLUMNS)
+    cached: list = []
+    answers = reports.three_question_answers(T.movies(spark, tables_dir), T.ratings(spark, tables_dir), k, year, season, cached)
+    return _write_answers(spark, {q: answers[q] for q in THREE_QUESTIONS}, out, THREE_COLUMNS, cached)
 
 
 # ---------------------------------------------------- steps and functions

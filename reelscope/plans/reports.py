@@ -83,11 +83,24 @@ def _as_report_rows(question: str, answer: DataFrame) -> DataFrame:
 
 
 def five_question_answers(
-    movies: DataFrame, ratings: DataFrame, users: DataFrame, k: int = 10, year: int = 2000, age: int = 25, season: str = "winter"
+    movies: DataFrame,
+    ratings: DataFrame,
+    users: DataFrame,
+    k: int = 10,
+    year: int = 2000,
+    age: int = 25,
+    season: str = "winter",
+    cached: list | None = None,
 ) -> dict[str, DataFrame]:
-    """The five answers, keyed by question name, each in its own report's columns."""
+    """The five answers, keyed by question name, each in its own report's columns.
+
+    The shared aggregates are cached; pass a list as `cached` to receive
+    them and unpersist them once the answers are written.
+    """
     cal = _calendar_sums(ratings).persist()
     per_user = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).persist()
+    if cached is not None:
+        cached.extend([cal, per_user])
     answers = _calendar_answers(movies, cal, k, year, season)
     rated = ratings.withColumn("stars", whole_stars("rating"))
     seg_users = users.where(F.col("age") == age)
@@ -101,10 +114,12 @@ def five_question_answers(
 
 
 def three_question_answers(
-    movies: DataFrame, ratings: DataFrame, k: int = 10, year: int = 2000, season: str = "winter"
+    movies: DataFrame, ratings: DataFrame, k: int = 10, year: int = 2000, season: str = "winter", cached: list | None = None
 ) -> dict[str, DataFrame]:
     """The three demographic-free answers (half stars truncated), keyed by question name."""
     cal = _calendar_sums(ratings).persist()
+    if cached is not None:
+        cached.append(cal)
     return _calendar_answers(movies, cal, k, year, season)
 
 
