@@ -99,9 +99,10 @@ def genre_share_by_age(users: DataFrame, ratings: DataFrame, movies: DataFrame)
     rating counts once per genre of its movie; the share's denominator
     counts each rating once.
     """
-    per_pair = ratings.groupBy("user_id", "movie_id").agg(F.count(F.lit(1)).alias("n"))
-    with_age = per_pair.join(users.select("user_id", "age"), "user_id", "inner")
-    per_age_movie = with_age.groupBy("age", "movie_id").agg(F.sum("n").alias("n"))
+    # Ratings stay the streamed side of the join with the raters' ages, and
+    # are reduced to counts per (age, movie) with partial aggregation.
+    with_age = ratings.select("user_id", "movie_id").join(users.select("user_id", "age"), "user_id", "inner")
+    per_age_movie = with_age.groupBy("age", "movie_id").agg(F.count(F.lit(1)).alias("n"))
     genred = movies.where(F.col("genres").isNotNull()).select("movie_id", genre_list("genres").alias("genres"))
     joined = per_age_movie.join(genred, "movie_id", "inner")
     totals = joined.groupBy("age").agg(F.sum("n").alias("age_rows"))
