@@ -153,13 +153,15 @@ def rater_cohort_activity(ratings: DataFrame) -> DataFrame:
 
     Each rater's set of active years is built with one bounded aggregation
     (at most one entry per calendar year), so a busy rater costs one row.
+    Every rater is active in their own cohort year, so a cohort's size is
+    its active count in that year: the feed is read once.
     """
     r = ratings.where(F.col("ts").isNotNull()).select("user_id", utc_year("ts").alias("year"))
     years = r.groupBy("user_id").agg(F.collect_set("year").alias("years"))
     active = years.select(F.array_min("years").alias("cohort"), F.explode("years").alias("year"))
     cells = active.groupBy("cohort", "year").agg(F.count(F.lit(1)).alias("n_active"))
-    sizes = active.where(F.col("year") == F.col("cohort")).groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    out = cells.join(sizes, "cohort")
+    size = F.max(F.when(F.col("year") == F.col("cohort"), F.col("n_active"))).over(Window.partitionBy("cohort"))
+    out = cells.withColumn("cohort_size", size)
     return out.select(
         F.col("cohort").cast("int").alias("cohort"),
         F.col("year").cast("int").alias("year"),

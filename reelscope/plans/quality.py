@@ -119,19 +119,28 @@ def users_validation(users: DataFrame) -> DataFrame:
 def orphan_ratings_report(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """Ratings ids matching no movie (kind 'movie') or no user (kind 'user'), with row counts.
 
-    The feed is aggregated per id first, so the anti-joins see one row per id.
+    One grouping-sets aggregation counts the feed per movie id and per user
+    id in a single pass, each row tagged with its kind; one anti-join
+    against the tagged ids of both tables then keeps the orphans.
     """
-
-    def orphans(id_col: str, dim: DataFrame, kind: str) -> DataFrame:
-        per_id = ratings.groupBy(id_col).agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.min("received_at").alias("first_received"),
-            F.max("received_at").alias("last_received"),
-        )
-        missing = per_id.join(dim.select(id_col), id_col, "left_anti")
-        return missing.select(F.lit(kind).alias("kind"), F.col(id_col).alias("id"), "n_rows", "first_received", "last_received")
-
-    return orphans("movie_id", movies, "movie").unionByName(orphans("user_id", users, "user"))
+    per_id = ratings.groupingSets([["movie_id"], ["user_id"]], "movie_id", "user_id").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.min("received_at").alias("first_received"),
+        F.max("received_at").alias("last_received"),
+        F.grouping_id().alias("__set"),
+    )
+    is_movie = F.col("__set") == 1
+    tagged = per_id.select(
+        F.when(is_movie, F.lit("movie")).otherwise(F.lit("user")).alias("kind"),
+        F.when(is_movie, F.col("movie_id")).otherwise(F.col("user_id")).alias("id"),
+        "n_rows",
+        "first_received",
+        "last_received",
+    )
+    known = movies.select(F.lit("movie").alias("kind"), F.col("movie_id").alias("id")).unionByName(
+        users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"))
+    )
+    return tagged.join(known, ["kind", "id"], "left_anti")
 
 
 def duplicate_ratings_report(ratings: DataFrame) -> DataFrame:

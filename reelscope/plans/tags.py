@@ -105,10 +105,15 @@ def genre_share_by_age(users: DataFrame, ratings: DataFrame, movies: DataFrame)
     per_age_movie = with_age.groupBy("age", "movie_id").agg(F.count(F.lit(1)).alias("n"))
     genred = movies.where(F.col("genres").isNotNull()).select("movie_id", genre_list("genres").alias("genres"))
     joined = per_age_movie.join(genred, "movie_id", "inner")
-    totals = joined.groupBy("age").agg(F.sum("n").alias("age_rows"))
-    cells = joined.select("age", "n", F.explode("genres").alias("genre")).groupBy("age", "genre").agg(
-        F.sum("n").cast("long").alias("n_rows")
+    exploded = joined.select("age", "n", F.posexplode("genres").alias("pos", "genre"))
+    # One aggregation gives both the (age, genre) cells and the per-age
+    # totals, where each rating counts once (through its first genre).
+    sets = exploded.groupingSets([["age", "genre"], ["age"]], "age", "genre").agg(
+        F.sum("n").cast("long").alias("n_rows"),
+        F.sum(F.when(F.col("pos") == 0, F.col("n"))).alias("age_rows"),
+        F.grouping_id().alias("__set"),
     )
-    totals = totals.withColumnRenamed("age", "total_age")
+    cells = sets.where(F.col("__set") == 0).select("age", "genre", "n_rows")
+    totals = sets.where(F.col("__set") == 1).select(F.col("age").alias("total_age"), "age_rows")
     out = cells.join(totals, F.col("age").eqNullSafe(F.col("total_age")), "inner")
     return out.select("age", "genre", "n_rows", (F.col("n_rows") / F.col("age_rows")).alias("share"))
