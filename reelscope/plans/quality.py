@@ -30,7 +30,7 @@ def _flag_known(df: DataFrame, ids: DataFrame, id_col: str, flag: str) -> DataFr
 # ------------------------------------------------------------ validation
 
 
-def mark_exact_repeats(rows: DataFrame, salts: int = 64) -> DataFrame:
+def mark_exact_repeats(rows: DataFrame, salts: int | None = None) -> DataFrame:
     """Every row of `rows` with boolean `is_repeat`: True for all but one copy of identical rows.
 
     Copies are identical in every column, so they are counted rather than
@@ -39,7 +39,14 @@ def mark_exact_repeats(rows: DataFrame, salts: int = 64) -> DataFrame:
     over `salts` buckets. Each key has at most `salts` counted buckets, so
     picking its first bucket is a bounded window. The rows are then
     regenerated from the counts, one bucket per task slice.
+
+    By default the salt count follows the session's shuffle parallelism
+    (four salts per shuffle partition, at least 64), so one group's copies
+    never exceed a small slice of a task however large the table grows.
     """
+    if salts is None:
+        parallelism = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = max(64, 4 * parallelism)
     cols = rows.columns
     counted = (
         rows.withColumn("__salt", F.floor(F.rand(17) * salts).cast("int"))
