@@ -141,7 +141,11 @@ def _rater_segment_groups(
     With `with_unrated_users`, users of a segment without any rating add one
     group with NULL movie_id (and a NULL mean) to their segment.
     """
-    raters = ratings.select("user_id").distinct() if with_unrated_users else None
+    raters = None
+    if with_unrated_users:
+        # Only the segment's users matter here, so the distinct runs on their ids alone.
+        seg_ids = users_in_segment.select("user_id")
+        raters = ratings.select("user_id").join(seg_ids, "user_id", "left_semi").distinct()
     return rater_segment_groups(users_in_segment, _with_stars(ratings, rating_mode), movies, segment, raters)
 
 
