@@ -10,6 +10,8 @@ so only windows with a repeated anchor are looked at again:
 * At the edges of a passage they only partly do. There windows are cut down to
   the few bytes in which they can differ, gathered by the long string that they
   share, and a suffix array of each batch brings equal windows side by side.
+  Where a string is so common that its windows would burden one task, they are
+  counted over all tasks instead.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from reelscope.llm.tables import stored
 BUFFER_BITS = 18
 SEGMENT = 1 << 16
 SYMBOLS_AT_ONCE = 200_000
+#: Windows around an anchor with more surroundings than this are counted one by one, over all tasks.
+SURROUNDINGS_AT_ONCE = 10_000
 #: Number of neighbouring windows that are told apart by one suffix array entry each.
 WIDTH = 12
 _SPAN = "doc long, start int, end int"
@@ -190,23 +194,47 @@ def _edge_spans(pieces: DataFrame, min_bytes: int) -> DataFrame:
     return pieces.repartition("core").sortWithinPartitions("core").mapInPandas(find, _SPAN)
 
 
+def _counted_spans(pieces: DataFrame, min_bytes: int) -> DataFrame:
+    """The same spans where too many pieces may share a core for one task: every window is counted by itself."""
+    pieces = stored(pieces, "common-pieces")
+    n_windows = F.octet_length("left") + F.octet_length("right") + 2 - WIDTH
+    windows = pieces.withColumn("skip", F.explode(F.sequence(F.lit(0), n_windows - 1))).select(
+        "core",
+        F.expr("substring(left, skip + 1)").alias("left"),
+        F.expr(f"substring(right, 1, {WIDTH - 1} - octet_length(left) + skip)").alias("right"),
+        "doc",
+        (F.col("start") + F.col("skip")).alias("start"),
+    )
+    key = ["core", "left", "right"]
+    twice = stored(windows.groupBy(key).count().where("count > 1").select(key), "repeated-windows")
+    return windows.join(twice, key).select("doc", "start", (F.col("start") + min_bytes).alias("end"))
+
+
 def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
     """(doc, start, end) of byte ranges made of repeated windows; ranges of a document may overlap or repeat.
 
     `docs` has doc (long) and bytes (binary); rows with the same doc are copies of each other.
     """
     anchors = stored(anchor_rows(docs, min_bytes), "anchors")
-    twice = anchors.groupBy("gram").count().where("count > 1").select("gram")
+    # Lists of keys are written before they are joined, so that Spark can split a very common key over tasks.
+    twice = stored(anchors.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
     anchors = stored(anchors.join(twice, "gram"), "repeated-anchors")
     place = F.struct("doc", "start", "further", "distance")
     contexts = stored(anchors.groupBy("gram", "context").agg(F.count("*").alias("n"), F.min(place).alias("place")), "contexts")
     whole = anchors.join(contexts.where("n > 1").select("gram", "context"), ["gram", "context"])
     whole = whole.select("doc", "start", (F.col("start") + F.col("further") + min_bytes).alias("end"))
-    mixed = contexts.groupBy("gram").count().where("count > 1").select("gram")
-    samples = contexts.join(mixed, "gram").select("place.*")
+    mixed = stored(contexts.groupBy("gram").agg(F.count("*").alias("surroundings")).where("surroundings > 1"), "mixed-grams")
     cut = F.expr(f"substring(bytes, start + 1, further + {min_bytes})").alias("text")
-    texts = docs.join(samples, "doc").select("doc", "start", "further", "distance", cut)
-    return whole.unionByName(_edge_spans(_cores(texts, min_bytes), min_bytes))
+
+    def pieces(grams: DataFrame) -> DataFrame:
+        samples = contexts.join(grams.select("gram"), "gram").select("place.*")
+        return _cores(docs.join(samples, "doc").select("doc", "start", "further", "distance", cut), min_bytes)
+
+    common = F.col("surroundings") > SURROUNDINGS_AT_ONCE
+    found = whole.unionByName(_edge_spans(pieces(mixed.where(~common)), min_bytes))
+    if not mixed.where(common).isEmpty():
+        found = found.unionByName(_counted_spans(pieces(mixed.where(common)), min_bytes))
+    return found
 
 
 def remove_repeats(
