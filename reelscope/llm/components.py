@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from reelscope.workspace import shared_dir
+from reelscope.llm.tables import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,36 +14,33 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node; an empty table gives an empty result. Edges are rewired in
     alternating steps: each node hands its smallest neighbour first to its
     larger neighbours, then to its smaller ones, until every component is a
-    star around its smallest node. Steps are joins and partial aggregations,
-    so a node with very many neighbours is split like any skewed join key,
-    and each step's edges are checkpointed in the shared folder.
+    star around its smallest node. The smallest neighbours are a table of their
+    own before they are joined, so that Spark can split a node with very many
+    neighbours over several tasks; each step's edges lie in the shared folder.
     """
-    shared_dir(edges.sparkSession)
-    stars = (
-        edges.where("src <> dst")
-        .select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low"))
-        .distinct()
-        .checkpoint()
+    stars = stored(
+        edges.where("src <> dst").select(F.greatest("src", "dst").alias("node"), F.least("src", "dst").alias("low")).distinct(), "edges"
     )
     seen = _state(stars)
     while seen[0]:
         both = stars.unionByName(stars.select(F.col("low").alias("node"), F.col("node").alias("low")))
-        lowest = both.groupBy("node").agg(F.min("low").alias("lowest"))
         wired = (
-            both.join(lowest, "node")
+            both.join(_lowest(both), "node")
             .where("low > node")
             .select(F.col("low").alias("node"), F.least("node", "lowest").alias("low"))
             .distinct()
         )
-        lowest = wired.groupBy("node").agg(F.min("low").alias("lowest"))
+        wired = stored(wired, "edges")
+        centre = F.struct("node", F.col("lowest").alias("low"))
+        moved = F.struct(F.col("low").alias("node"), F.col("lowest").alias("low"))
         stars = (
-            wired.join(lowest, "node")
-            .select(F.explode(F.array(F.struct("node", F.col("lowest").alias("low")), F.struct(F.col("low").alias("node"), F.col("lowest").alias("low")))).alias("edge"))
+            wired.join(_lowest(wired), "node")
+            .select(F.explode(F.array(centre, moved)).alias("edge"))
             .select("edge.*")
             .where("node <> low")
             .distinct()
-            .checkpoint()
         )
+        stars = stored(stars, "edges")
         last, seen = seen, _state(stars)
         if last == seen:
             break
@@ -51,6 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.select("node", F.col("low").alias("component")).unionByName(centres)
 
 
+def _lowest(edges: DataFrame) -> DataFrame:
+    """The smallest neighbour of every node."""
+    return stored(edges.groupBy("node").agg(F.min("low").alias("lowest")), "lowest-neighbours")
+
+
 def _state(stars: DataFrame) -> tuple:
     """Two equal states mean that a step changed nothing."""
     row = stars.agg(
