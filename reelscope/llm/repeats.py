@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from reelscope.llm.suffixes import suffix_array
@@ -247,9 +247,11 @@ def remove_repeats(
     (start, end) in order. Null texts count as empty and lose nothing. Repeated
     rows are repeats like any others. An empty table gives an empty result.
     """
-    data = F.coalesce(F.encode(text_col, "utf-8"), F.lit(b""))
-    rows = docs.select(F.struct(*docs.columns).alias("row"), data.alias("bytes"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"))
-    found = repeated_spans(rows.select("doc", "bytes"), min_bytes)
+    def data(text: Column) -> Column:
+        return F.coalesce(F.encode(text, "utf-8"), F.lit(b""))
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(F.col(id_col), F.col(text_col)).alias("doc"))
+    found = repeated_spans(rows.select("doc", data(F.col("row").getField(text_col)).alias("bytes")), min_bytes)
     found = found.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")).withColumnRenamed("doc", "of")
 
     @pandas_udf("kept binary, removed array<struct<start: int, end: int>>")
@@ -266,6 +268,7 @@ def remove_repeats(
             out.append((b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])), merged))
         return pd.DataFrame(out, columns=["kept", "removed"])
 
-    joined = rows.join(found, F.col("doc") == F.col("of"), "left").select("row", cut("bytes", "spans").alias("cut"))
+    joined = rows.join(found, F.col("doc") == F.col("of"), "left")
+    joined = joined.select("row", cut(data(F.col("row").getField(text_col)), "spans").alias("cut"))
     names = [c for c in docs.columns if c.lower() not in (kept_col.lower(), removed_col.lower())]
     return joined.select(*[F.col("row").getField(c).alias(c) for c in names], F.col("cut.kept").alias(kept_col), F.col("cut.removed").alias(removed_col))
