@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql.functions import pandas_udf
 
 from reelscope.llm.suffixes import suffix_array
-from reelscope.llm.tables import stored
+from reelscope.llm.tables import stored, stored_meanwhile
 
 BUFFER_BITS = 18
 SEGMENT = 1 << 16
@@ -215,10 +215,10 @@ def repeated_spans(docs: DataFrame, min_bytes: int) -> DataFrame:
 
     `docs` has doc (long) and bytes (binary); rows with the same doc are copies of each other.
     """
-    anchors = stored(anchor_rows(docs, min_bytes), "anchors")
     # Lists of keys are written before they are joined, so that Spark can split a very common key over tasks.
-    twice = stored(anchors.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
-    anchors = stored(anchors.join(twice, "gram"), "repeated-anchors")
+    with stored_meanwhile(anchor_rows(docs, min_bytes), "anchors") as found:
+        twice = stored(found.groupBy("gram").count().where("count > 1").select("gram"), "repeated-grams")
+        anchors = stored(found.join(twice, "gram"), "repeated-anchors")
     place = F.struct("doc", "start", "further", "distance")
     contexts = stored(anchors.groupBy("gram", "context").agg(F.count("*").alias("n"), F.min(place).alias("place")), "contexts")
     whole = anchors.join(contexts.where("n > 1").select("gram", "context"), ["gram", "context"])

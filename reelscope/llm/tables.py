@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from reelscope.workspace import join_path, new_run_dir
@@ -11,15 +14,29 @@ def read_parquet(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(join_path(folder, f"{name}.parquet"))
 
 
+def _write(df: DataFrame, job: str) -> tuple[DataFrame, str]:
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path), path
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """`df` written once to the shared folder and read back.
 
     Later steps reread the files instead of repeating the work, and a lost
     executor takes nothing with it.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _write(df, job)[0]
+
+
+@contextmanager
+def stored_meanwhile(df: DataFrame, job: str) -> Iterator[DataFrame]:
+    """Like `stored`, but the files are deleted at the end of the block: whatever is made from them must be written by then."""
+    spark = df.sparkSession
+    table, folder = _write(df, job)
+    yield table
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def held_out(doc_id: Column) -> Column:
