@@ -128,21 +128,22 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     counts = labelled.groupBy("lang").count()
     draw = F.pmod(F.xxhash64("text", F.lit(8)), F.lit(1_000_000)) / 1_000_000
 
-    @pandas_udf("array<float>")
+    @pandas_udf("binary")
     def profiles(texts: pd.Series) -> pd.Series:
-        return texts.map(trigram_profile)
+        found = texts.map(trigram_profile, na_action="ignore")
+        return found.map(np.ndarray.tobytes, na_action="ignore")
 
     sample = (
         labelled.join(F.broadcast(counts), "lang")
         .where(draw < F.lit(texts_per_language) / F.col("count"))
         .select("lang", profiles("text").alias("profile"))
-        .where("profile is not null")
         .toPandas()
+        .dropna()  # not in Spark, which would then profile every text before it draws the sample
     )
     if sample.empty:
         return LanguageModel(PairwiseVote([], np.zeros((0, FEATURES))), {})
     sample = sample.sort_values("lang", kind="stable")
-    x, languages = np.stack(sample["profile"].to_numpy()), sample["lang"].to_numpy()
+    x, languages = np.stack([np.frombuffer(p, np.float32) for p in sample["profile"]]), sample["lang"].to_numpy()
     groups = np.array([family(lang) for lang in languages])
     return LanguageModel(
         PairwiseVote.fit(x, groups), {g: PairwiseVote.fit(x[groups == g], languages[groups == g]) for g in sorted(set(groups))}
