@@ -52,12 +52,14 @@ def main(argv: list[str] | None = None) -> int:
 
     from pyspark.sql import SparkSession
 
+    from reelscope.sources.sinks import CSV_OPTIONS
+
     spark = SparkSession.builder.appName(f"reelscope-{args.job}").getOrCreate()
     result = names[args.job](spark, args.tables_dir, **params)
     if args.out:
         writer = result.write.mode("overwrite").format(args.format)
         if args.format == "csv":
-            writer = writer.option("header", True)
+            writer = writer.options(**CSV_OPTIONS)
         writer.save(args.out)
     else:
         result.show(args.show, truncate=False)

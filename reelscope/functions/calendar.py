@@ -73,6 +73,7 @@ def in_utc_year(epoch_seconds: Column | str, year: int) -> Column:
 
 
 def epoch_micros_ntz(ts_ntz: Column | str) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp read as UTC."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, _col(ts_ntz))
+    """Microseconds since 1970-01-01 of a zone-less timestamp read as UTC, whatever the session's zone."""
+    c = _col(ts_ntz)
+    minutes = (F.unix_date(c.cast("date")).cast("long") * 24 + F.hour(c)) * 60 + F.minute(c)
+    return minutes * F.lit(60_000_000) + (F.date_part(F.lit("SECOND"), c) * 1_000_000).cast("long")

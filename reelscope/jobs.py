@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelscope.plans import activity, approximate, catalog, demographics, models, quality, rankings, reports, tags
 from reelscope.functions import scalars
-from reelscope.functions.calendar import utc_date, utc_month, utc_year
+from reelscope.functions.calendar import in_utc_year, utc_date, utc_month, utc_year
 from reelscope.operators import ranking, segments, star
 from reelscope.sources import tables as T
 from reelscope.sources.sinks import read_back, write_table
@@ -313,48 +313,48 @@ def join_users_ratings_movies(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 # --------------------------------------------------------------- streaming
-# The table folder is consumed as a stream source: the table's file is the
-# one file that arrived. Progress and results go to a fresh run folder.
+# A table's files are consumed as the files that have arrived so far.
+# Progress and results go to a fresh run folder.
 
 
 def streaming_daily_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_daily_counts")
-    return streams.streaming_daily_counts(spark, tables_dir, run, file_glob="ratings.parquet")
+    return streams.streaming_daily_counts(spark, T.feed_path(tables_dir, "ratings"), run)
 
 
 def streaming_windowed_counts_watermark(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_windowed_counts_watermark")
-    return streams.streaming_windowed_counts_watermark(spark, tables_dir, run, file_glob="ratings.parquet")
+    return streams.streaming_windowed_counts_watermark(spark, T.feed_path(tables_dir, "ratings"), run)
 
 
 def streaming_latest_rating_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_latest_rating_upsert")
-    return streams.streaming_latest_rating_upsert(spark, tables_dir, run, file_glob="ratings.parquet")
+    return streams.streaming_latest_rating_upsert(spark, T.feed_path(tables_dir, "ratings"), run)
 
 
 def streaming_dedup_ingest(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_dedup_ingest")
-    return streams.streaming_dedup_ingest(spark, tables_dir, run, file_glob="ratings.parquet")
+    return streams.streaming_dedup_ingest(spark, T.feed_path(tables_dir, "ratings"), run)
 
 
 def streaming_demographic_activity(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_demographic_activity")
-    return streams.streaming_demographic_activity(spark, tables_dir, T.users(spark, tables_dir), run, file_glob="ratings.parquet")
+    return streams.streaming_demographic_activity(spark, T.feed_path(tables_dir, "ratings"), T.users(spark, tables_dir), run)
 
 
 def streaming_tag_counts(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_tag_counts")
-    return streams.streaming_tag_counts(spark, tables_dir, run, file_glob="tags.parquet")
+    return streams.streaming_tag_counts(spark, T.feed_path(tables_dir, "tags"), run)
 
 
 def streaming_late_row_routing(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_late_row_routing")
-    return streams.streaming_late_row_routing(spark, tables_dir, run, file_glob="ratings.parquet")
+    return streams.streaming_late_row_routing(spark, T.feed_path(tables_dir, "ratings"), run)
 
 
 def streaming_top_rated(spark: SparkSession, tables_dir: str, k: int = 10, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_top_rated")
-    return streams.streaming_top_rated(spark, tables_dir, T.movies(spark, tables_dir), run, k, file_glob="ratings.parquet")
+    return streams.streaming_top_rated(spark, T.feed_path(tables_dir, "ratings"), T.movies(spark, tables_dir), run, k)
 
 
 # ------------------------------------------------------------- approximate
@@ -476,16 +476,16 @@ def derive_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_join_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movies-ratings full outer join keeping the ratings' movie id and dropping the catalog's."""
-    return star.outer_join_keep_key(
-        T.ratings(spark, tables_dir).select("movie_id", "user_id", "rating"),
-        T.movies(spark, tables_dir).select("movie_id", "title"),
-        "movie_id",
-        keep="left",
+    return star.full_join(
+        T.ratings(spark, tables_dir), T.movies(spark, tables_dir), "movie_id", ["fact.movie_id", "fact.user_id", "fact.rating", "dim.title"]
     )
 
 
 def filter_segment(spark: SparkSession, tables_dir: str, column: str = "year", value: int = 2000) -> DataFrame:
-    calendar = segments.with_rating_calendar(T.ratings(spark, tables_dir))
+    ratings = T.ratings(spark, tables_dir)
+    if column == "year":  # a range of ts, unlike a computed year, reaches the scan
+        ratings = ratings.where(in_utc_year("ts", value))
+    calendar = segments.with_rating_calendar(ratings)
     return segments.filter_segment(calendar, column, value).select("user_id", "movie_id", "stars", "year")
 
 

@@ -1,12 +1,10 @@
 """Full outer joins of the rating star: movies, ratings and users.
 
 These produce the row-level joined tables the demographic and movie
-reports are defined over. Both sides' keys stay distinct (the join is on
-an equality of two columns, not `on="movie_id"`), so keeping one side's
-key is a plain projection and unmatched rows keep NULL in the dropped
-side's key. A full outer equi-join runs as a shuffled sort-merge or hash
-join; the reports themselves aggregate before joining and do not need
-these row-level tables at all.
+reports are defined over; the reports themselves aggregate before joining
+and do not need them. Spark cannot split a very common key in a full outer
+join, so each join is written as two: all ratings with what they match, and
+the rows of the small table that no rating matches.
 """
 
 from __future__ import annotations
@@ -15,16 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def outer_join_keep_key(left: DataFrame, right: DataFrame, key: str, keep: str = "left") -> DataFrame:
-    """Full outer equi-join on `key` keeping only one side's key column.
+def full_join(facts: DataFrame, dimension: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """Full outer equi-join of `facts` (which may repeat a key very often) and `dimension`.
 
-    Rows unmatched on the kept side get a NULL key; the keys are never
-    coalesced. The other columns of both sides follow, left first.
+    `columns` names the result's columns as `fact.<name>` or `dim.<name>`. Keys
+    are never coalesced: a row without a match has NULL in the other side's
+    columns, its key included, and a NULL key matches nothing.
     """
-    lhs, rhs = left.alias("l"), right.alias("r")
-    kept = F.col(f"l.{key}") if keep == "left" else F.col(f"r.{key}")
-    others = [F.col(f"l.{c}") for c in left.columns if c != key] + [F.col(f"r.{c}") for c in right.columns if c != key]
-    return lhs.join(rhs, F.col(f"l.{key}") == F.col(f"r.{key}"), "full").select(kept.alias(key), *others)
+    matched = facts.alias("fact").join(dimension.alias("dim"), F.col(f"fact.{key}") == F.col(f"dim.{key}"), "left").select(*columns)
+    unmatched = dimension.join(facts.select(key).distinct(), key, "left_anti")
+    own = [c.removeprefix("dim.") for c in columns if c.startswith("dim.")]
+    return matched.unionByName(unmatched.select(*own), allowMissingColumns=True)
 
 
 def join_movies_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -33,17 +32,8 @@ def join_movies_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     Keeps the catalog's movie_id: ratings of unknown movies get NULL movie
     columns, including movie_id.
     """
-    m = movies.alias("m")
-    r = ratings.alias("r")
-    return m.join(r, F.col("m.movie_id") == F.col("r.movie_id"), "full").select(
-        F.col("m.movie_id").alias("movie_id"),
-        F.col("m.title").alias("title"),
-        F.col("m.genres").alias("genres"),
-        F.col("r.user_id").alias("user_id"),
-        F.col("r.rating").alias("rating"),
-        F.col("r.ts").alias("ts"),
-        F.col("r.received_at").alias("received_at"),
-    )
+    columns = ["dim.movie_id", "dim.title", "dim.genres", "fact.user_id", "fact.rating", "fact.ts", "fact.received_at"]
+    return full_join(ratings, movies, "movie_id", columns)
 
 
 def join_users_ratings(users: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -51,18 +41,8 @@ def join_users_ratings(users: DataFrame, ratings: DataFrame) -> DataFrame:
 
     Keeps the users' user_id: ratings by unknown users get NULL user columns.
     """
-    u = users.alias("u")
-    r = ratings.alias("r")
-    return u.join(r, F.col("u.user_id") == F.col("r.user_id"), "full").select(
-        F.col("u.user_id").alias("user_id"),
-        F.col("u.gender").alias("gender"),
-        F.col("u.age").alias("age"),
-        F.col("u.occupation").alias("occupation"),
-        F.col("u.zip_code").alias("zip_code"),
-        F.col("r.movie_id").alias("movie_id"),
-        F.col("r.rating").alias("rating"),
-        F.col("r.ts").alias("ts"),
-    )
+    own = [f"dim.{c}" for c in ("user_id", "gender", "age", "occupation", "zip_code")]
+    return full_join(ratings, users, "user_id", [*own, "fact.movie_id", "fact.rating", "fact.ts"])
 
 
 def join_users_ratings_movies(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
@@ -71,15 +51,5 @@ def join_users_ratings_movies(users: DataFrame, ratings: DataFrame, movies: Data
     Unknown movies keep their own id with NULL title; movies matched by no
     row appear once with every other column NULL, movie_id included.
     """
-    ur = join_users_ratings(users, ratings).select("user_id", "gender", "age", "movie_id", "rating", "ts").alias("ur")
-    m = movies.alias("m")
-    return ur.join(m, F.col("ur.movie_id") == F.col("m.movie_id"), "full").select(
-        F.col("ur.user_id").alias("user_id"),
-        F.col("ur.gender").alias("gender"),
-        F.col("ur.age").alias("age"),
-        F.col("ur.movie_id").alias("movie_id"),
-        F.col("ur.rating").alias("rating"),
-        F.col("ur.ts").alias("ts"),
-        F.col("m.title").alias("title"),
-        F.col("m.genres").alias("genres"),
-    )
+    rated = [f"fact.{c}" for c in ("user_id", "gender", "age", "movie_id", "rating", "ts")]
+    return full_join(join_users_ratings(users, ratings), movies, "movie_id", [*rated, "dim.title", "dim.genres"])

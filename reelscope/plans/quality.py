@@ -108,8 +108,8 @@ def users_validation(users: DataFrame) -> DataFrame:
     """Users rows with at least one demographic field outside the documented codes."""
     gender_ok = F.col("gender").isin("M", "F")
     age_ok = F.col("age").isin(*AGE_CODES)
-    occupation_ok = F.col("occupation").rlike(r"^(0|[1-9]|1[0-9]|20)$")
-    zip_ok = F.col("zip_code").rlike(r"^[0-9]{5}(-[0-9]{4})?$")
+    occupation_ok = F.col("occupation").rlike(r"^(0|[1-9]|1[0-9]|20)\z")
+    zip_ok = F.col("zip_code").rlike(r"^[0-9]{5}(-[0-9]{4})?\z")
     flags = users.select(
         "user_id",
         F.coalesce(gender_ok, F.lit(False)).alias("gender_ok"),

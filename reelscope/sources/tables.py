@@ -19,6 +19,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+def feed_path(tables_dir: str, name: str) -> str:
+    """Where to stream a table from, be it one Parquet file or a folder of them.
+
+    Spark streams a single file only if a pattern finds it, so the path is one.
+    """
+    return os.path.join(tables_dir, f"{{{name}}}.parquet")
+
+
 def movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "movies")
 

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope import schemas
-from reelscope.workspace import join_path
+from reelscope.workspace import folder_names, join_path
 
 VERSION_COL = "_version"
 
@@ -36,17 +36,12 @@ def table_stream(
     source_dir: str,
     table: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Stream the Parquet files arriving in `source_dir` as rows of `table`.
 
-    `file_glob` restricts the files by name (for a folder shared by several
-    tables, e.g. 'ratings.parquet'); `max_files_per_trigger` bounds how
-    much one micro-batch takes.
+    `max_files_per_trigger` bounds how much one micro-batch takes.
     """
     reader = spark.readStream.schema(schemas.TABLES[table])
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)
@@ -68,13 +63,9 @@ def run_to_end(writer, checkpoint: str) -> None:
 
 
 def _versions(spark: SparkSession, path: str) -> list[int]:
-    try:
-        df = spark.read.parquet(path)
-    except Exception:
-        return []
-    if VERSION_COL not in df.columns:
-        return []
-    return sorted(r[0] for r in df.select(VERSION_COL).distinct().collect())
+    """Versions in the table's folder; only a missing folder counts as a table without any."""
+    prefix = f"{VERSION_COL}="
+    return sorted(int(name.removeprefix(prefix)) for name in folder_names(spark, path) if name.startswith(prefix))
 
 
 def read_version(spark: SparkSession, path: str, schema, before: int | None = None) -> DataFrame | None:

@@ -28,7 +28,7 @@ from reelscope.streaming.feeds import (
     upsert_by_key,
     write_version,
 )
-from reelscope.workspace import join_path
+from reelscope.workspace import join_path, path_exists
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "received_at"]
 LATE_AFTER_MICROS = 86_400 * 1_000_000
@@ -50,14 +50,14 @@ def _latest(spark: SparkSession, path: str, schema) -> DataFrame:
 DAILY_SCHEMA = "event_date date, n_rows bigint, n_stars bigint, avg_rating double"
 
 
-def streaming_daily_counts(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+def streaming_daily_counts(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per UTC event day (NULL for untimed rows): rows, non-null stars and their mean.
 
     The per-day sums live in the streaming state, so a late rating updates
     its day whenever it arrives; the complete per-day table (one row per
     calendar day) is rewritten after every micro-batch.
     """
-    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger, file_glob)
+    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
     daily = (
         ratings.select(utc_date("ts").alias("event_date"), whole_stars("rating").alias("stars"))
         .groupBy("event_date")
@@ -83,7 +83,6 @@ def streaming_windowed_counts_watermark(
     lateness: str = "1 day",
     window: str = "1 hour",
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Hourly event-time rating counts per movie, closing windows after a lateness allowance.
 
@@ -92,7 +91,7 @@ def streaming_windowed_counts_watermark(
     passes its end, and rows arriving for an already closed window are
     dropped. Untimed rows have no event time and are not counted.
     """
-    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger, file_glob)
+    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
     timed = ratings.where(F.col("ts").isNotNull()).select("movie_id", F.timestamp_seconds("ts").alias("event_time"))
     counts = (
         timed.withWatermark("event_time", lateness)
@@ -114,7 +113,7 @@ CURRENT_SCHEMA = (
 
 
 def streaming_latest_rating_upsert(
-    spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None, file_glob: str | None = None
+    spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Upsert the ratings stream into a current-ratings table keyed by (user_id, movie_id).
 
@@ -125,7 +124,7 @@ def streaming_latest_rating_upsert(
     so an older late row never replaces a newer one and a replayed
     micro-batch changes nothing.
     """
-    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger, file_glob)
+    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
     order = F.struct(
         F.col("ts").isNotNull().alias("has_ts"),
         F.col("ts").alias("ts"),
@@ -155,14 +154,14 @@ def streaming_latest_rating_upsert(
 # ------------------------------------------------------------ dedup ingest
 
 
-def streaming_dedup_ingest(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+def streaming_dedup_ingest(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct ratings row to a table once, dropping exact repeats however late.
 
     Every row seen is remembered in the streaming state (no watermark, so
     no repeat is ever too late to be recognised); the file sink appends
     new distinct rows exactly once.
     """
-    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger, file_glob)
+    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
     distinct_rows = ratings.dropDuplicates(RATING_COLUMNS)
     out = sink_path(run_dir, "ratings_deduplicated")
     writer = distinct_rows.writeStream.outputMode("append").format("parquet").option("path", out)
@@ -181,14 +180,13 @@ def streaming_demographic_activity(
     users: DataFrame,
     run_dir: str,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Running rating counts per rater (age, gender), from the ratings stream and a static users table.
 
     Ratings by unknown users count for (NULL, NULL). Users without ratings
     are not counted. The share is each group's part of all ratings so far.
     """
-    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger, file_glob)
+    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
     joined = ratings.select("user_id").join(users.select("user_id", "age", "gender"), "user_id", "left")
     counts = joined.groupBy("age", "gender").agg(F.count(F.lit(1)).alias("n_rows"))
     out = sink_path(run_dir, "demographic_activity")
@@ -207,9 +205,9 @@ def streaming_demographic_activity(
 TAG_COUNTS_SCHEMA = "movie_id bigint, tag string, n_rows bigint"
 
 
-def streaming_tag_counts(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+def streaming_tag_counts(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running per-movie counts of normalized tags (NFC, trimmed, lower case) from the tag stream."""
-    tags = table_stream(spark, source_dir, "tags", max_files_per_trigger, file_glob)
+    tags = table_stream(spark, source_dir, "tags", max_files_per_trigger)
     counts = (
         tags.select("movie_id", normalize_tag("tag").alias("tag"))
         .where(F.col("tag").isNotNull())
@@ -228,14 +226,14 @@ ROUTED_SCHEMA = "user_id bigint, movie_id bigint, rating string, ts bigint, rece
 ROUTES = ("on_time", "late", "untimed")
 
 
-def streaming_late_row_routing(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
+def streaming_late_row_routing(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Route every arriving rating, by its own arrival delay, to an on-time, late or untimed table.
 
     Late means received more than a day after ts. Each micro-batch writes
     its rows into its own batch folder of each table, so a replayed batch
     overwrites exactly what it wrote before.
     """
-    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger, file_glob)
+    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
     delay = epoch_micros_ntz("received_at") - F.col("ts") * F.lit(1_000_000)
     route = F.when(F.col("ts").isNull(), "untimed").when(delay > F.lit(LATE_AFTER_MICROS), "late").otherwise("on_time")
     routed = ratings.withColumn("route", route)
@@ -255,11 +253,9 @@ def streaming_late_row_routing(spark: SparkSession, source_dir: str, run_dir: st
     with_batch = _schema(spark, "user_id bigint, movie_id bigint, rating string, ts bigint, received_at timestamp_ntz, _batch bigint")
     parts = []
     for name in ROUTES:
-        try:
-            df = spark.read.schema(with_batch).parquet(sink_path(run_dir, f"ratings_{name}"))
-        except Exception:
-            continue
-        parts.append(df.drop("_batch").withColumn("route", F.lit(name)))
+        path = sink_path(run_dir, f"ratings_{name}")
+        if path_exists(spark, path):
+            parts.append(spark.read.schema(with_batch).parquet(path).drop("_batch").withColumn("route", F.lit(name)))
     if not parts:
         return spark.createDataFrame([], _schema(spark, ROUTED_SCHEMA))
     out = parts[0]
@@ -281,7 +277,6 @@ def streaming_top_rated(
     run_dir: str,
     k: int = 10,
     max_files_per_trigger: int | None = None,
-    file_glob: str | None = None,
 ) -> DataFrame:
     """Keep the all-time top-k ranking current while ratings stream in, and publish it per micro-batch.
 
@@ -290,7 +285,7 @@ def streaming_top_rated(
     from that table and the static catalog (unknown ids pooled, unrated
     movies with a NULL mean) and publishes it as a new version.
     """
-    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger, file_glob)
+    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
     sums = (
         ratings.select("movie_id", whole_stars("rating").alias("stars"))
         .groupBy("movie_id")
@@ -302,7 +297,7 @@ def streaming_top_rated(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         merge(batch, batch_id)
-        current = read_version(batch.sparkSession, sums_path, batch.schema)
+        current = _latest(batch.sparkSession, sums_path, batch.schema)
         groups = attach_catalog(current, movies, include_unrated=True).withColumn("avg_rating", mean_of())
         order = [desc_nulls_last("avg_rating"), asc_nulls_last("movie_id"), asc_nulls_last("title")]
         ranking = top_k(groups, order, k).select(F.col("rank").cast("int").alias("rank"), "movie_id", "title", "avg_rating")

@@ -46,3 +46,19 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    filesystem, found = _hadoop_path(spark, path)
+    return filesystem.exists(found)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies in a folder; none if there is no such folder."""
+    filesystem, found = _hadoop_path(spark, path)
+    return [entry.getPath().getName() for entry in filesystem.listStatus(found)] if filesystem.exists(found) else []

@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from reelscope import jobs
 from reelscope.plans import reference_sql
 from reelscope.sources import tables as T
 from reelscope.streaming import jobs as streams
@@ -116,3 +117,49 @@ def test_replayed_upsert_batch_changes_nothing(spark):
     assert sorted(read_version(spark, path, first.schema).collect()) == once == sorted(
         spark.createDataFrame([(1, "a"), (2, "c"), (3, "d")], "k int, v string").collect()
     )
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_tables_stream_alike_as_one_file_and_as_a_folder(spark, odd_dir, as_folder):
+    tables = odd_dir
+    if as_folder:
+        tables = tempfile.mkdtemp(prefix="reelscope-folders-")
+        for name in ("ratings", "tags", "users", "movies"):
+            T.read_table(spark, odd_dir, name).repartition(3).write.parquet(T.table_path(tables, name))
+    assert_same_rows(jobs.streaming_daily_counts(spark, tables), reference_sql("streaming_daily_counts"), odd_dir)
+    assert_same_rows(jobs.streaming_dedup_ingest(spark, tables), reference_sql("streaming_dedup_ingest"), odd_dir)
+    assert_same_rows(jobs.streaming_tag_counts(spark, tables), reference_sql("streaming_tag_counts"), odd_dir)
+    assert_same_rows(jobs.streaming_top_rated(spark, tables), reference_sql("top_rated_all_time"), odd_dir)
+    assert_same_rows(jobs.streaming_late_row_routing(spark, tables), reference_sql("streaming_late_row_routing"), odd_dir)
+
+
+def test_top_rated_of_an_empty_feed_is_the_unrated_catalog(spark, odd_dir):
+    landing = tempfile.mkdtemp(prefix="reelscope-empty-")
+    T.ratings(spark, odd_dir).limit(0).write.mode("append").parquet(landing)
+    run = tempfile.mkdtemp(prefix="run-")
+    found = streams.streaming_top_rated(spark, landing, T.movies(spark, odd_dir), run)
+    assert all(r["avg_rating"] is None for r in found.collect())
+
+
+def test_an_unreadable_stored_file_fails_the_upsert_instead_of_dropping_rows(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="reelscope-damaged-"), "t")
+    merge = upsert_by_key(path, ["k"])
+    merge(spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string").coalesce(1), 0)
+    folder = os.path.join(path, "_version=0")
+    file = next(os.path.join(folder, f) for f in os.listdir(folder) if f.endswith(".parquet"))
+    with open(file, "rb") as f:
+        whole = f.read()
+    with open(file, "wb") as f:
+        f.write(b"damaged on purpose for this test")
+    checksum = os.path.join(folder, f".{os.path.basename(file)}.crc")
+    with open(checksum, "rb") as f:
+        sums = f.read()
+    update = spark.createDataFrame([(3, "c")], "k int, v string")
+    with pytest.raises(Exception):
+        merge(update, 1)
+    with open(file, "wb") as f:
+        f.write(whole)
+    with open(checksum, "wb") as f:
+        f.write(sums)
+    merge(update, 1)
+    assert {r["k"] for r in read_version(spark, path, update.schema).collect()} == {1, 2, 3}
