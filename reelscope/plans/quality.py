@@ -3,13 +3,13 @@
 Exact repeats are found by grouping on all five ratings columns with
 partial aggregation, so even a very large group of identical copies is
 counted without moving its rows to one task. Where individual copies
-must be told apart (the quarantine marks k-1 of k copies), each row gets
-a salt so one group's copies spread over many tasks.
+must be told apart (the quarantine marks k-1 of k copies), they are
+written out again from the counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelscope.functions.calendar import season_of_month, utc_date, utc_month, utc_year
@@ -17,6 +17,8 @@ from reelscope.functions.ratings import is_valid_star_text, is_valid_star_value,
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "ts", "received_at"]
 
+COPIES_PER_CHUNK = 10_000
+
 # Ages the users table documents as bracket codes.
 AGE_CODES = (1, 18, 25, 35, 45, 50, 56)
 
@@ -30,34 +32,15 @@ def _flag_known(df: DataFrame, ids: DataFrame, id_col: str, flag: str) -> DataFr
 # ------------------------------------------------------------ validation
 
 
-def mark_exact_repeats(rows: DataFrame, salts: int | None = None) -> DataFrame:
-    """Every row of `rows` with boolean `is_repeat`: True for all but one copy of identical rows.
-
-    Copies are identical in every column, so they are counted rather than
-    moved: rows get a random salt and are counted per (row values, salt)
-    with partial aggregation, which spreads even a huge group of copies
-    over `salts` buckets. Each key has at most `salts` counted buckets, so
-    picking its first bucket is a bounded window. The rows are then
-    regenerated from the counts, one bucket per task slice.
+def expand_copies(counted: DataFrame, copies_col: str) -> DataFrame:
+    """One row per copy instead of one per distinct row, with boolean `is_repeat`: False for the first copy only.
 
-    By default the salt count follows the session's shuffle parallelism
-    (four salts per shuffle partition, at least 64), so one group's copies
-    never exceed a small slice of a task however large the table grows.
+    A count is cut into chunks before it is spelled out, so that no array grows with it.
     """
-    if salts is None:
-        parallelism = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = max(64, 4 * parallelism)
-    cols = rows.columns
-    counted = (
-        rows.withColumn("__salt", F.floor(F.rand(17) * salts).cast("int"))
-        .groupBy(*cols, "__salt")
-        .agg(F.count(F.lit(1)).alias("__copies"))
-    )
-    first = F.min("__salt").over(Window.partitionBy(*cols))
-    counted = counted.withColumn("__first_bucket", F.col("__salt") == first)
-    expanded = counted.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__copies").cast("int"))))
-    is_repeat = ~(F.col("__first_bucket") & (F.col("__i") == 1))
-    return expanded.select(*cols, is_repeat.alias("is_repeat"))
+    last = F.col(copies_col) - 1
+    chunks = counted.withColumn("__chunk", F.explode(F.sequence(F.lit(0).cast("long"), last, F.lit(COPIES_PER_CHUNK).cast("long"))))
+    copy = F.explode(F.sequence("__chunk", F.least(last, F.col("__chunk") + COPIES_PER_CHUNK - 1)))
+    return chunks.withColumn("__copy", copy).withColumn("is_repeat", F.col("__copy") > 0).drop("__chunk", "__copy", copies_col)
 
 
 def rating_reasons(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -65,13 +48,15 @@ def rating_reasons(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
 
     Checks, in order: bad_rating, out_of_range, no_time, unknown_movie,
     unknown_user, repeat (k-1 of k rows identical in all five columns).
-    The catalog and rater id sets join as small dimension tables; the
-    text checks run once per row on the trimmed text.
+    Copies share every value and therefore every other reason, so identical
+    rows are counted first and only the distinct ones are joined and checked.
     """
-    r = _flag_known(ratings, movies.select("movie_id"), "movie_id", "__known_movie")
+    counted = ratings.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("__copies"))
+    r = _flag_known(counted, movies.select("movie_id"), "movie_id", "__known_movie")
     r = _flag_known(r, users.select("user_id"), "user_id", "__known_user")
     checked = r.select(
         *RATING_COLUMNS,
+        "__copies",
         is_valid_star_text("rating").alias("__valid"),
         is_valid_star_value("rating").alias("__in_range"),
         "__known_movie",
@@ -84,10 +69,8 @@ def rating_reasons(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> D
         .when(~F.col("__known_movie"), "unknown_movie")
         .when(~F.col("__known_user"), "unknown_user")
     )
-    with_reason = checked.select(*RATING_COLUMNS, first_failure.alias("__reason"))
-    # Copies share every value and therefore every earlier reason, so one
-    # repeat pass over all rows (keyed by the five columns) is enough.
-    marked = mark_exact_repeats(with_reason)
+    with_reason = checked.select(*RATING_COLUMNS, "__copies", first_failure.alias("__reason"))
+    marked = expand_copies(with_reason, "__copies")
     reason = F.coalesce(F.col("__reason"), F.when(F.col("is_repeat"), F.lit("repeat")))
     return marked.select(*RATING_COLUMNS, reason.alias("reason"))
 

@@ -46,9 +46,9 @@ def test_validation_accounts_for_every_row(odd):
 def test_exact_repeats_keep_one_copy_per_group(spark):
     rng = random.Random(3)
     # Made-up rows: a few keys, one of them copied very many times.
-    rows = [(1, "hot")] * 5000 + [(rng.randrange(50), rng.choice("abc")) for _ in range(2000)]
+    rows = [(1, "hot")] * 25_000 + [(rng.randrange(50), rng.choice("abc")) for _ in range(2000)]
     df = spark.createDataFrame(rows, "k int, v string")
-    marked = quality.mark_exact_repeats(df, salts=16)
+    marked = quality.expand_copies(df.groupBy(*df.columns).agg(F.count("*").alias("copies")), "copies")
     assert marked.count() == len(rows)
     originals = marked.where(~F.col("is_repeat")).groupBy("k", "v").count()
     assert originals.where("count != 1").count() == 0
