@@ -171,17 +171,12 @@ def late_rating_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rating_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write clean and quarantined ratings to two tables; return the quarantine table."""
-    out = out_dir or new_run_dir(spark, "rating_validation")
+    """Write all ratings in one pass, clean and quarantined rows in folders of their own; return the quarantined rows."""
+    out = join_path(out_dir or new_run_dir(spark, "rating_validation"), "ratings")
     reasons = quality.rating_reasons(T.ratings(spark, tables_dir), T.movies(spark, tables_dir), T.users(spark, tables_dir))
-    # One evaluation feeds both tables; a lost cached block is recomputed from the scan.
-    reasons = reasons.persist()
-    try:
-        write_table(reasons.where(F.col("reason").isNull()).drop("reason"), join_path(out, "clean_ratings"))
-        write_table(reasons.where(F.col("reason").isNotNull()), join_path(out, "quarantined_ratings"))
-    finally:
-        reasons.unpersist()
-    return read_back(spark, join_path(out, "quarantined_ratings"))
+    checked = reasons.withColumn("quarantined", F.col("reason").isNotNull())
+    write_table(checked, out, partition_by=["quarantined"])
+    return read_back(spark, out, schema=checked.schema).where("quarantined").drop("quarantined")
 
 
 def users_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
