@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from reelscope.llm.tables import stored
-from reelscope.llm.tokens import WordTokenizer
+from reelscope.llm.tokens import word_tokenizer
 
 TEXTS_AT_ONCE = 256
 UNITS = 512
@@ -165,7 +165,7 @@ def pack_documents(
     sizes, unit, end = piece_sizes(capacity), capacity // UNITS, np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, task, places = WordTokenizer(definition.value), TaskContext.get().partitionId(), Counter()
+        tokenizer, task, places = word_tokenizer(definition.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 part, rows = batch.iloc[at : at + TEXTS_AT_ONCE], []

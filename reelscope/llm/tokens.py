@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import re
+from functools import cache
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,8 +32,8 @@ class WordTokenizer:
         parsed = json.loads(definition)
         suffix = parsed["model"].get("end_of_word_suffix")
         apart = self._encode("a ") + self._encode(" b")
-        if not suffix or self._encode("a \n b") != apart:
-            raise ValueError("the tokenizer must drop white space and mark word ends")
+        if not suffix or self._encode("a \n b") != apart or self._encode("a!?") != self._encode("a") + self._encode("!?"):
+            raise ValueError("the tokenizer must drop white space, mark word ends and keep punctuation apart")
         self.special = [t["content"] for t in parsed["added_tokens"]] + list(_SEPARATORS)
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -39,31 +41,35 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> list[int]:
-        return self.tokenizer.encode(text, add_special_tokens=False).ids
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _to_bytes(self, text: str) -> bytes:
+        return np.array(self._encode(text), "<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        plain, marked = set(), []
+        """Remember new words. Runs of letters are encoded together, punctuation after them once for all words."""
+        known, stems, marked = self.known, set(), []
         for word in words:
-            if _LETTERS.fullmatch(word):
-                plain.add(word)
-            elif word[-1] in ".,":
-                marked.append(word)
+            stem = word.rstrip(punctuation)
+            if not _LETTERS.fullmatch(stem):
+                known[word] = self._to_bytes(word)
             else:
-                self.known[word] = np.array(self._encode(word), "<u4").tobytes()
-        plain.update(w for word in marked if _LETTERS.fullmatch(w := word[:-1]) and w not in self.known)
-        plain = list(plain)
-        ids = np.array(self._encode(" ".join(plain)), "<u4")
+                stems.add(stem)
+                if len(stem) < len(word):
+                    marked.append((word, stem, word[len(stem) :]))
+        stems = list(stems.difference(known))
+        ids = np.array(self._encode(" ".join(stems)), "<u4")
         cuts = np.flatnonzero(self.ends[ids]) + 1 if len(ids) else np.zeros(0, int)
-        if len(cuts) != len(plain):
+        if len(cuts) != len(stems):
             raise ValueError("the tokenizer splits a run of letters")
         raw, start = ids.tobytes(), 0
-        for word, end in zip(plain, cuts.tolist()):
-            self.known[word] = raw[4 * start : 4 * end]
+        for stem, end in zip(stems, (4 * cuts).tolist()):
+            known[stem] = raw[start:end]
             start = end
-        mark = {m: np.array(self._encode(m), "<u4").tobytes() for m in ".,"}
-        for word in marked:
-            stem = self.known.get(word[:-1]) if _LETTERS.fullmatch(word[:-1]) else None
-            self.known[word] = np.array(self._encode(word), "<u4").tobytes() if stem is None else stem + mark[word[-1]]
+        for word, stem, marks in marked:
+            if marks not in known:
+                known[marks] = self._to_bytes(marks)
+            known[word] = known[stem] + known[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -74,8 +80,11 @@ class WordTokenizer:
         for words in split:
             new.update(words or ())
         self._learn(new.difference(self.known))
-        known = self.known
-        return [
-            np.array(self._encode(text), "<u4").tobytes() if words is None else b"".join([known[w] for w in words])
-            for text, words in zip(texts, split)
-        ]
+        word_ids = self.known.__getitem__
+        return [self._to_bytes(text) if words is None else b"".join(map(word_ids, words)) for text, words in zip(texts, split)]
+
+
+@cache
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps its words from one task to the next."""
+    return WordTokenizer(definition)
