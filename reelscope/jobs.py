@@ -14,6 +14,7 @@ from reelscope.plans import activity, approximate, catalog, demographics, models
 from reelscope.functions import scalars
 from reelscope.functions.calendar import in_utc_year, utc_date, utc_month, utc_year
 from reelscope.operators import ranking, segments, star
+from reelscope.sources import delimited
 from reelscope.sources import tables as T
 from reelscope.sources.sinks import read_back, write_table
 from reelscope.streaming import jobs as streams
@@ -395,21 +396,15 @@ THREE_COLUMNS = ["question", "rank", "segment", "movie_id", "title", "avg_rating
 
 
 def _write_answers(spark: SparkSession, answers: dict, out: str, columns: list[str], cached: list) -> DataFrame:
-    """Compute all answers once, write each as its own table, and return the tables as written."""
-    union = reports.union_answers(answers, columns).persist()
+    """Write all answers in one go, each to the folder `question=<name>`, and return them as written."""
+    union = reports.union_answers(answers, columns)
+    path = join_path(out, "answers")
     try:
-        for name in answers:
-            write_table(union.where(F.col("question") == name), join_path(out, name))
+        write_table(union, path, partition_by=["question"])
     finally:
-        union.unpersist()
         for df in cached:
             df.unpersist()
-    schema = reports.union_answers(answers, columns).schema
-    parts = [read_back(spark, join_path(out, name), schema) for name in answers]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    return result
+    return read_back(spark, path, union.schema).select(*columns)
 
 
 def five_question_report(
@@ -420,13 +415,16 @@ def five_question_report(
     year: int = 2000,
     age: int = 25,
     season: str = "winter",
+    fmt: str = "parquet",
 ) -> DataFrame:
-    """Answer the five standard questions, write each answer as its own table, return them all."""
+    """Answer the five standard questions, write each answer as its own table, return them all.
+
+    `fmt="dat"` reads movies.dat, ratings.dat and users.dat instead of Parquet tables.
+    """
     out = out_dir or new_run_dir(spark, "five_question_report")
     cached: list = []
-    answers = reports.five_question_answers(
-        T.movies(spark, tables_dir), T.ratings(spark, tables_dir), T.users(spark, tables_dir), k, year, age, season, cached
-    )
+    movies, ratings, users = (delimited.report_table(spark, tables_dir, name, fmt) for name in ("movies", "ratings", "users"))
+    answers = reports.five_question_answers(movies, ratings, users, k, year, age, season, cached)
     return _write_answers(spark, {q: answers[q] for q in FIVE_QUESTIONS}, out, reports.REPORT_COLUMNS, cached)
 
 
@@ -437,15 +435,21 @@ def three_question_report(
     k: int = 10,
     year: int = 2000,
     season: str = "winter",
+    fmt: str = "parquet",
 ) -> DataFrame:
     """Half-star layout: load movies, ratings and tags (typed, with their day), answer three questions.
 
     The tags are loaded and written as the typed tags table; no answer uses them.
+    `fmt="dat"` reads movies.dat, ratings.dat and tags.dat, all UTF-8, instead of
+    Parquet tables.
     """
     out = out_dir or new_run_dir(spark, "three_question_report")
-    write_table(quality.typed_tags(T.tags(spark, tables_dir)), join_path(out, "typed_tags"))
+    movies, ratings, tag_rows = (
+        delimited.report_table(spark, tables_dir, name, fmt, delimited.UTF8) for name in ("movies", "ratings", "tags")
+    )
+    write_table(quality.typed_tags(tag_rows), join_path(out, "typed_tags"))
     cached: list = []
-    answers = reports.three_question_answers(T.movies(spark, tables_dir), T.ratings(spark, tables_dir), k, year, season, cached)
+    answers = reports.three_question_answers(movies, ratings, k, year, season, cached)
     return _write_answers(spark, {q: answers[q] for q in THREE_QUESTIONS}, out, THREE_COLUMNS, cached)
 
 

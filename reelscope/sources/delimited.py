@@ -20,6 +20,8 @@ from reelscope.functions.calendar import utc_date
 from reelscope.functions.ratings import whole_stars
 from reelscope.functions.scalars import cast_double, cast_int, cast_long
 from reelscope.schemas import DAT_FIELDS
+from reelscope.sources.tables import read_table
+from reelscope.workspace import join_path
 
 LATIN1 = "ISO-8859-1"
 UTF8 = "UTF-8"
@@ -88,3 +90,21 @@ def load_tags(spark: SparkSession, path: str, encoding: str = UTF8) -> DataFrame
         ts.alias("ts_seconds"),
         utc_date(ts).alias("event_date"),
     )
+
+
+def report_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet", movies_encoding: str = LATIN1) -> DataFrame:
+    """A table as the reports read it, from `<name>.parquet` or from `<name>.dat` in `folder`.
+
+    Text files know no arrival times, so their ratings have no `received_at`.
+    """
+    if fmt == "parquet":
+        return read_table(spark, folder, name)
+    if fmt != "dat":
+        raise ValueError("fmt must be 'parquet' or 'dat'")
+    path = join_path(folder, f"{name}.dat")
+    if name == "movies":
+        return load_movies(spark, path, movies_encoding)
+    if name == "users":
+        return load_users(spark, path)
+    raw = _scan_named(spark, path, name, UTF8)
+    return raw.withColumns({c: cast_long(c) for c in ("user_id", "movie_id", "ts")})

@@ -74,14 +74,14 @@ def tags(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TAGS, schemas.TAGS)
 
 
-def dat_bytes() -> dict[str, bytes]:
-    """The same tables as '::' text files; movies.dat is ISO-8859-1 as delivered."""
+def dat_bytes(movies_encoding: str = "iso-8859-1") -> dict[str, bytes]:
+    """The same tables as '::' text files."""
 
     def lines(rows) -> str:
         return "".join("::".join("" if v is None else str(v) for v in row) + "\n" for row in rows)
 
     return {
-        "movies.dat": lines(MOVIES).encode("iso-8859-1"),
+        "movies.dat": lines(MOVIES).encode(movies_encoding),
         "users.dat": lines(USERS).encode("utf-8"),
         "ratings.dat": lines(RATINGS).encode("utf-8"),
         "tags.dat": lines(TAGS).encode("utf-8"),

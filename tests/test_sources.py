@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 
+from reelscope import jobs
 from reelscope.sources import delimited, sinks
 from tests import fixtures
 
@@ -75,3 +76,14 @@ def test_report_sink_round_trip(spark, fmt):
     sinks.write_table(df, path, fmt=fmt)
     back = sinks.read_back(spark, path, schema=df.schema, fmt=fmt)
     assert back.collect() == df.collect()
+
+
+@pytest.mark.parametrize("report", [jobs.five_question_report, jobs.three_question_report])
+def test_reports_answer_alike_from_text_files_and_parquet(spark, tmp_path, report):
+    for name in ("movies", "ratings", "users", "tags"):
+        getattr(fixtures, name)(spark).write.parquet(str(tmp_path / f"{name}.parquet"))
+    for name, data in fixtures.dat_bytes("utf-8" if report is jobs.three_question_report else "iso-8859-1").items():
+        (tmp_path / name).write_bytes(data)
+    from_text = report(spark, str(tmp_path), fmt="dat").collect()
+    assert sorted(map(repr, from_text)) == sorted(map(repr, report(spark, str(tmp_path)).collect()))
+    assert {"top_rated_all_time", "top_rated_by_year", "top_rated_by_season"} <= {r.question for r in from_text}
