@@ -23,13 +23,20 @@ def _normalize_tag_batch(tags: pd.Series) -> pd.Series:
     return out.where(out.str.len() > 0, None)
 
 
+# What Python's str.strip() takes off both ends of ASCII text.
+_ASCII_SPACE = r"[\x09-\x0D\x1C-\x20]+"
+
+
 def normalize_tag(tag: Column | str) -> Column:
     """Canonical spelling of a tag, or NULL for a null or blank tag.
 
     'Slow Burn ', 'slow burn' and a decomposed-accent spelling all give the
-    same value. Runs as an Arrow-batched pandas UDF.
+    same value. Only tags with a character beyond ASCII go to Python.
     """
-    return _normalize_tag_batch(_col(tag))
+    t = _col(tag)
+    is_ascii = F.octet_length(t) == F.char_length(t)
+    native = F.lower(F.regexp_replace(t, rf"^{_ASCII_SPACE}|{_ASCII_SPACE}\z", ""))
+    return F.when(is_ascii, F.nullif(native, F.lit(""))).otherwise(_normalize_tag_batch(F.when(~is_ascii, t)))
 
 
 def genre_list(genres: Column | str) -> Column:

@@ -42,11 +42,18 @@ def most_rated_movies(movies: DataFrame, ratings: DataFrame, k: int = 10) -> Dat
     Unknown ids keep their id and get a NULL title. Columns: rank,
     movie_id, title, n_rows, n_users.
     """
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.countDistinct("user_id").alias("n_users")
-    )
+    per_movie = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows"))
     ranked = top_k(per_movie, [desc_nulls_last("n_rows"), asc_nulls_last("movie_id")], k)
-    titled = ranked.join(movies.select("movie_id", "title"), "movie_id", "left")
+    # Raters are counted for the ranked movies only; a missing movie id is a group like any other.
+    same_movie = F.col("r.movie_id").eqNullSafe(F.col("k.movie_id"))
+    raters = (
+        ratings.alias("r")
+        .join(F.broadcast(ranked.select("movie_id").alias("k")), same_movie, "left_semi")
+        .groupBy(F.col("movie_id").alias("__id"))
+        .agg(F.countDistinct("user_id").alias("n_users"))
+    )
+    counted = ranked.join(raters, F.col("movie_id").eqNullSafe(F.col("__id"))).drop("__id")
+    titled = counted.join(movies.select("movie_id", "title"), "movie_id", "left")
     return titled.select(F.col("rank").cast("int").alias("rank"), "movie_id", "title", "n_rows", "n_users")
 
 

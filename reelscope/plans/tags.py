@@ -1,8 +1,8 @@
 """Tags and genres: normalized tag counts, top tags, tag reach and genre profiles.
 
-Tags are normalized once per row with an Arrow-batched pandas UDF
-(Unicode NFC, trim, lower case), the only Python in these plans; all
-grouping and joining stays in Spark. Genre lists are split natively.
+Tags are normalized in the projection (Unicode NFC, trim, lower case):
+plain ASCII ones natively, the others with an Arrow-batched pandas UDF, the
+only Python in these plans. Genre lists are split natively.
 Ratings always meet tags or genres through a per-movie pre-aggregate, so
 the ratings feed is shuffled once, as sums per movie.
 """
@@ -20,16 +20,8 @@ from reelscope.operators.ranking import asc_nulls_last, top_k
 
 
 def normalized_tags(tags: DataFrame) -> DataFrame:
-    """Tags rows with `tag` normalized; rows whose tag is null or blank are dropped.
-
-    Python normalizes each distinct raw spelling once: the distinct
-    spellings form a dictionary that is joined back on the raw text, so
-    the Python work follows the number of spellings, not of tag rows.
-    """
-    spellings = tags.select(F.col("tag").alias("__raw")).where(F.col("__raw").isNotNull()).distinct()
-    dictionary = spellings.withColumn("__norm", normalize_tag("__raw")).where(F.col("__norm").isNotNull())
-    joined = tags.join(dictionary, tags["tag"] == dictionary["__raw"], "inner")
-    return joined.withColumn("tag", F.col("__norm")).drop("__raw", "__norm")
+    """Tags rows with `tag` normalized; rows whose tag is null or blank are dropped."""
+    return tags.withColumn("tag", normalize_tag("tag")).where(F.col("tag").isNotNull())
 
 
 def normalized_tag_counts(tags: DataFrame) -> DataFrame:
