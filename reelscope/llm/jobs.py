@@ -39,11 +39,17 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Toxicity of every document, learned from the labelled documents that aren't held out."""
+def toxicity_scores(spark: SparkSession, tables_dir: str, labels_learned: int = 250_000) -> DataFrame:
+    """Toxicity of every document, learned from the labelled documents that aren't held out.
+
+    Beyond `labels_learned` labels, a sample of about that many is learned from,
+    drawn by a hash of the id: so few ids go to the texts, not the texts to them.
+    """
     docs = read_parquet(spark, tables_dir, "documents").select("doc_id", "text")
-    labels = read_parquet(spark, tables_dir, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    learned = docs.where(~held_out(F.col("doc_id"))).join(labels.where("toxic in (0, 1)"), "doc_id").select("text", "toxic")
+    labels = read_parquet(spark, tables_dir, "labels").where(~held_out(F.col("doc_id")))
+    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).where("toxic in (0, 1)")
+    sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(1, labels.count()))) < labels_learned)
+    learned = docs.join(F.broadcast(sample), "doc_id").select("text", "toxic")
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(learned))
     return scored.select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
