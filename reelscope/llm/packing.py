@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from reelscope.llm.tables import stored
 from reelscope.llm.tokens import word_tokenizer
 
-TEXTS_AT_ONCE = 256
+CHARS_AT_ONCE = 8_000_000
 UNITS = 512
 _PIECES = "id long, start long, doc_tokens long, length int, size int, task int, place int, token_ids binary"
 
@@ -167,9 +167,10 @@ def pack_documents(
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, task, places = word_tokenizer(definition.value), TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part, rows = batch.iloc[at : at + TEXTS_AT_ONCE], []
-                for key, ids in zip(part["id"], tokenizer.encode([t or "" for t in part["text"]])):
+            texts = batch["text"].fillna("")
+            for _, part in texts.groupby(texts.str.len().cumsum() // CHARS_AT_ONCE):
+                rows = []
+                for key, ids in zip(batch["id"][part.index], tokenizer.encode(part.tolist())):
                     ids += end
                     total = len(ids) // 4
                     for start in range(0, total, capacity):
