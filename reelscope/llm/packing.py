@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from reelscope.llm.tables import stored
 from reelscope.llm.tokens import word_tokenizer
 
-CHARS_AT_ONCE = 8_000_000
+CHARS_AT_ONCE = 4_000_000
 UNITS = 512
 _PIECES = "id long, start long, doc_tokens long, length int, size int, task int, place int, token_ids binary"
 

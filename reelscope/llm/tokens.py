@@ -16,8 +16,8 @@ _LETTER = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 _MARKED = f"^(?P<stem>{_LETTER}+)(?P<marks>[[:punct:]]*)$"
 #: Words laid out at a time, some 50 MB.
 _WORDS_AT_ONCE = 1_000_000
-#: Words remembered at a time, some 200 MB.
-_WORDS_KEPT = 1_000_000
+#: Words remembered at a time, some 100 MB.
+_WORDS_KEPT = 500_000
 #: Characters that Arrow takes for white space and tokenizers do not.
 _SEPARATORS = "[\x1c-\x1f]"
 
