@@ -8,6 +8,10 @@ solution. Whole uses of a pattern are kept, the few pieces left over are packed
 first-fit. Pieces are ranked within their size, and a piece's rank says which
 use of which pattern it fills, so the assignment is a join and never gathers
 the pieces in one place. The driver sees the histogram and the patterns only.
+
+Patterns alone would bring all long pieces together, whatever their source. With
+a source column the pieces of a size are therefore ranked in the order of the
+mixed stream, and the sequences are numbered by the earliest piece they hold.
 """
 
 from __future__ import annotations
@@ -21,12 +25,14 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
+from reelscope.llm.mixing import mix_sources
 from reelscope.llm.tables import stored
 from reelscope.llm.tokens import word_tokenizer
 
 CHARS_AT_ONCE = 4_000_000
 UNITS = 512
-_PIECES = "id long, start long, doc_tokens long, length int, size int, task int, place int, token_ids binary"
+POSITIONS_AT_ONCE = 100_000
+_PIECES = "id long, source string, doc long, start long, doc_tokens long, length int, size int, task int, place int, token_ids binary"
 
 
 def piece_sizes(capacity: int) -> np.ndarray:
@@ -145,8 +151,40 @@ def _slots(sizes: np.ndarray, packed: list[tuple[np.ndarray, int]]) -> list[tupl
     return rows
 
 
+def _in_mixed_order(pieces: DataFrame) -> DataFrame:
+    """Pieces without their tokens, ranked within each size (run, turn) by their document's place in the mixed stream."""
+    mixed = mix_sources(pieces.where("start = 0").select("doc", "id", "source"), "id", position_col="position")
+    order = Window.partitionBy("size", "run").orderBy("position", "start")
+    return (
+        pieces.select("doc", "start", "size", "task", "place", "length")
+        .join(mixed.select("doc", "position"), "doc")
+        .withColumn("run", F.floor(F.col("position") / POSITIONS_AT_ONCE))
+        .withColumn("turn", F.row_number().over(order) - 1)
+        .drop("doc")
+    )
+
+
+def _number_by_first(placed: DataFrame) -> DataFrame:
+    """Number the sequences anew, from 0 without gaps, by the earliest piece that each holds."""
+    first = placed.groupBy("sequence_id").agg(F.min(F.struct("position", "start")).alias("first"))
+    first = first.withColumn("run", F.floor(F.col("first.position") / POSITIONS_AT_ONCE))
+    before = Window.orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = first.groupBy("run").count().select("run", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("before"))
+    inside = Window.partitionBy("run").orderBy("first", "sequence_id")
+    numbers = first.withColumn("turn", F.row_number().over(inside) - 1).join(runs, "run")
+    numbers = numbers.select("sequence_id", (F.col("before") + F.col("turn")).alias("number"))
+    return placed.join(numbers, "sequence_id").drop("sequence_id", "position", "start").withColumnRenamed("number", "sequence_id")
+
+
 def pack_documents(
-    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", *, capacity: int = 4096, end_id: int = 2
+    docs: DataFrame,
+    tokenizer_file: str,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    *,
+    source_col: str | None = None,
+    capacity: int = 4096,
+    end_id: int = 2,
 ) -> DataFrame:
     """Tokenize whole documents and place every token in exactly one sequence of at most `capacity` tokens.
 
@@ -156,6 +194,8 @@ def pack_documents(
     gapless from 0. Null and empty texts are documents of one token. Repeated
     rows and null ids are packed like any others, an empty table gives an empty
     result, and other columns are left out. `capacity` is a multiple of 512.
+    With `source_col`, sequences in the order of sequence_id mix the sources as
+    `mix_sources` does; otherwise their order means nothing.
     """
     if capacity % UNITS:
         raise ValueError(f"capacity must be a multiple of {UNITS}")
@@ -166,46 +206,56 @@ def pack_documents(
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer, task, places = word_tokenizer(definition.value), TaskContext.get().partitionId(), Counter()
+        doc = task << 40
         for batch in batches:
             texts = batch["text"].fillna("")
             for _, part in texts.groupby(texts.str.len().cumsum() // CHARS_AT_ONCE):
                 rows = []
-                for key, ids in zip(batch["id"][part.index], tokenizer.encode(part.tolist())):
+                for key, source, ids in zip(batch["id"][part.index], batch["source"][part.index], tokenizer.encode(part.tolist())):
                     ids += end
                     total = len(ids) // 4
                     for start in range(0, total, capacity):
                         piece = ids[4 * start : 4 * (start + capacity)]
                         size = int(sizes[np.searchsorted(sizes * unit, len(piece) // 4)])
-                        rows.append((key, start, total, len(piece) // 4, size, task, places[size], piece))
+                        rows.append((key, source, doc, start, total, len(piece) // 4, size, task, places[size], piece))
                         places[size] += 1
-                out = pd.DataFrame(rows, columns=["id", "start", "doc_tokens", "length", "size", "task", "place", "token_ids"])
+                    doc += 1
+                out = pd.DataFrame(rows, columns=["id", "source", "doc", "start", "doc_tokens", "length", "size", "task", "place", "token_ids"])
                 yield out.astype({"id": "Int64"})
 
-    pieces = stored(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInPandas(cut, _PIECES), "pieces")
-    ranks = stored(pieces.groupBy("size", "task").agg(F.count("*").alias("pieces")), "piece-sizes")
+    source = F.lit(None) if source_col is None else F.col(source_col)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), source.cast("string").alias("source"), F.col(text_col).alias("text"))
+    pieces = stored(texts.mapInPandas(cut, _PIECES), "pieces")
+    if source_col is None:
+        ranked = pieces.select("size", "task", "place", "length", F.col("task").alias("run"), F.col("place").alias("turn"))
+    else:
+        ranked = stored(_in_mixed_order(pieces), "ranked-pieces")
+    ranks = stored(ranked.groupBy("size", "run").agg(F.count("*").alias("pieces")), "piece-sizes")
     histogram = {r["size"]: r["n"] for r in ranks.groupBy("size").agg(F.sum("pieces").alias("n")).collect()}
     used = np.array(sorted(histogram), int)
     packed = solve_patterns(used, np.array([histogram[s] for s in used], np.int64))
     slots = spark.createDataFrame(
         _slots(used, packed), "size int, first_rank long, end_rank long, each long, first_sequence long, first_slot int"
     )
-    before = Window.partitionBy("size").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("size").orderBy("run").rowsBetween(Window.unboundedPreceding, -1)
     ranks = ranks.withColumn("before", F.coalesce(F.sum("pieces").over(before), F.lit(0)))
     uses = ranks.join(F.broadcast(slots), "size").where("before < end_rank and before + pieces > first_rank")
     uses = uses.drop("pieces")
-    rank = F.col("before") + F.col("place") - F.col("first_rank")
+    rank = F.col("before") + F.col("turn") - F.col("first_rank")
+    order = [] if source_col is None else ["position", "start"]
     placed = (
-        pieces.select("size", "task", "place", "length")
-        .join(uses, ["size", "task"])
-        .where("before + place >= first_rank and before + place < end_rank")
+        ranked.join(uses, ["size", "run"])
+        .where("before + turn >= first_rank and before + turn < end_rank")
         .select(
-            "size", "task", "place", "length",
+            "size", "task", "place", "length", *order,
             (F.col("first_sequence") + F.floor(rank / F.col("each"))).alias("sequence_id"),
             (F.col("first_slot") + rank % F.col("each")).alias("slot"),
         )
     )
     inside = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).drop("length", "slot")
+    if source_col is not None:
+        placed = _number_by_first(stored(placed, "placed-pieces"))
     return pieces.join(placed, ["size", "task", "place"]).select(
         F.col("id").alias(id_col), "start", F.col("length").cast("long").alias("length"), "doc_tokens", "token_ids", "sequence_id", "offset"
     )

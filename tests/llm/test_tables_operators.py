@@ -93,6 +93,19 @@ def test_packed_pieces_hold_every_token_once(spark):
     assert pack_documents(table.limit(0), word_tokenizer()).count() == 0
 
 
+def test_sequences_follow_the_mix_of_sources(spark):
+    # Long texts of two sources, delivered one source after the other: each fills sequences of its own.
+    rows = [(i, "a" if i < 60 else "b", "many words here " * 2500) for i in range(120)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    found = corpus_pipeline.pack(spark, table, "").toPandas()
+    place = {r["doc_id"]: r["mix_position"] for r in mix_sources(table).collect()}
+    assert sorted(set(found["sequence_id"])) == list(range(found["sequence_id"].nunique()))
+    full = found[found["length"] == 4096].sort_values("sequence_id")
+    order = list(zip(full["doc_id"].map(place), full["start"]))
+    assert len(order) >= 120 and order == sorted(order)
+    assert found.groupby("doc_id")["length"].sum().eq(found.groupby("doc_id")["doc_tokens"].first()).all()
+
+
 def test_every_stage_but_the_last_returns_documents(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     columns, n = docs.columns, docs.count()
