@@ -1,72 +1,123 @@
 """Interleave sources at target weights by proportionate-fair (Pfair) scheduling.
 
-Each source's rows are cut into blocks. With weight w, block i of a source may
-not start before slot floor(i / w) and is due by slot ceil((i + 1) / w); taking
-the released block with the earliest deadline for every slot keeps each source
-within one block of its exact share at all times. Weights are whole numbers of
-slots per period, so the schedule repeats and one period of bounded length is
-all that is worked out in one place; the blocks find their slots by a join.
-When a source runs out, the others go on at their weights relative to each other.
+Each source's rows are cut into blocks. In an ideal stream every source flows at
+its exact weight, and when one runs out, the others go on at their weights
+relative to each other. A block may not start before the slot in which the ideal
+stream reaches it, and is due when the ideal stream has passed it. Taking the
+released block with the earliest deadline for every slot keeps each source
+within one block of the ideal stream at all times.
+
+The slots are worked out period by period in Spark tasks. What a period begins
+and ends with is settled beforehand, without going through its slots one by one:
+all blocks due by its end, and of those begun the most urgent that still fit.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window, functions as F
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 ROWS_PER_BUCKET = 20_000
 MAX_SOURCES = 1_000
+PERIOD = 1 << 14
+#: Times this close to a whole slot are that slot.
+_ROUNDING = 1e-6
+
+
+class IdealStream:
+    """How far each source is at every moment if all flow at their exact weights until they run out."""
+
+    def __init__(self, blocks: np.ndarray, weights: np.ndarray):
+        self.blocks, self.weights = blocks, weights / weights.sum()
+        ends = self.blocks / self.weights
+        order = np.argsort(ends, kind="stable")
+        flowing = np.cumsum(self.weights[order][::-1])[::-1]
+        self.ends = np.concatenate([[0.0], ends[order]])
+        self.slots = np.concatenate([[0.0], np.cumsum(np.diff(self.ends) * flowing)])
+
+    def progress(self, slot: int) -> np.ndarray:
+        """Blocks of each source, with fractions, that have passed before a slot."""
+        return np.minimum(self.blocks, self.weights * np.interp(slot, self.slots, self.ends))
+
+    def reached(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
+        """The time, in slots, at which the stream reaches a block."""
+        return np.interp(block / self.weights[source], self.ends, self.slots)
+
+    def released(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
+        return np.floor(self.reached(source, block) + _ROUNDING).astype(np.int64)
+
+    def due(self, source: np.ndarray, block: np.ndarray) -> np.ndarray:
+        return np.ceil(self.reached(source, block + 1) - _ROUNDING).astype(np.int64)
+
 
+def _blocks_between(done: np.ndarray, then: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(source, block) of all blocks from `done` up to `then`."""
+    each = then - done
+    source = np.repeat(np.arange(len(each)), each)
+    return source, np.arange(len(source)) - np.repeat(np.cumsum(each) - each, each) + done[source]
 
-def shares(weights: np.ndarray, period: int) -> np.ndarray:
-    """Whole slots per period for each weight, at least one each, by largest remainder."""
-    exact = weights / weights.sum() * (period - len(weights))
-    whole = np.floor(exact).astype(int)
-    most = np.argsort(whole - exact, kind="stable")[: period - len(weights) - whole.sum()]
-    whole[most] += 1
-    return whole + 1
-
-
-def pfair_slots(slots: np.ndarray) -> list[int]:
-    """One period: which source has each slot, if source s has slots[s] of them."""
-    period = int(slots.sum())
-    released = [(0, s, 0) for s in range(len(slots))]
-    heapq.heapify(released)
-    ready: list[tuple[int, int, int]] = []
-    order = []
-    for slot in range(period):
-        while released and released[0][0] <= slot:
-            _, s, block = heapq.heappop(released)
-            heapq.heappush(ready, (-(-(block + 1) * period // int(slots[s])), s, block))
-        _, s, block = heapq.heappop(ready)
-        order.append(s)
-        if block + 1 < slots[s]:
-            heapq.heappush(released, ((block + 1) * period // int(slots[s]), s, block + 1))
-    return order
-
-
-def schedule(blocks: np.ndarray, weights: np.ndarray, period: int) -> list[tuple[int, int, int, int, int, list[int]]]:
-    """Runs of periods (source, first block, end block, first slot, period, slots of the source's blocks in a period)."""
-    done, start, rows = np.zeros(len(blocks), np.int64), 0, []
-    while (active := np.flatnonzero(done < blocks)).size:
-        each = shares(weights[active], period)
-        order = np.array(pfair_slots(each))
-        left = blocks[active] - done[active]
-        periods = int((left // each).min())
-        if periods:
-            end, slots = periods * each, periods * period
-        else:  # part of a period, up to the slot in which the first source runs out
-            slots = min(int(np.flatnonzero(order == k)[n - 1]) + 1 for k, n in enumerate(left) if n <= each[k])
-            end = np.bincount(order[:slots], minlength=len(active))
-        for k, s in enumerate(active):
-            if end[k]:
-                rows.append((int(s), int(done[s]), int(done[s] + end[k]), start, period, np.flatnonzero(order == k).tolist()))
-        done[active] += end
-        start += slots
-    return rows
+
+def periods(ideal: IdealStream, period: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Blocks of each source placed before and after each period of slots."""
+    done, total = np.zeros(len(ideal.blocks), np.int64), int(ideal.blocks.sum())
+    while (start := int(done.sum())) < total:
+        if start + period >= total:
+            yield done, ideal.blocks
+            return
+        progress = ideal.progress(start + period)
+        then = np.maximum(done, np.floor(progress + _ROUNDING).astype(np.int64))
+        released = np.clip(ideal.released(*_blocks_between(done, then)) - start, 0, period - 1)
+        # Slots from each one to the end of the period that blocks due by then leave free.
+        free = np.arange(period, 0, -1) - np.cumsum(np.bincount(released, minlength=period)[::-1])[::-1]
+        free = np.minimum.accumulate(free)
+        begun = np.flatnonzero(progress - then > _ROUNDING)
+        first = np.clip(ideal.released(begun, then[begun]) - start, 0, period - 1)
+        due = ideal.due(begun, then[begun])
+        taken: list[tuple[int, int]] = []
+        for k in np.argsort(-first, kind="stable"):
+            heapq.heappush(taken, (-int(due[k]), -int(begun[k])))
+            if len(taken) > free[first[k]]:
+                heapq.heappop(taken)
+        then[[-s for _, s in taken]] += 1
+        yield done, then
+        done = then
+
+
+def pfair_slots(ideal: IdealStream, done: np.ndarray, then: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(source, block) in each slot of the period that begins with `done` and ends with `then`."""
+    source, block = _blocks_between(done, then)
+    released, due = ideal.released(source, block), ideal.due(source, block).tolist()
+    waiting = np.argsort(released, kind="stable")
+    released, waiting = released[waiting].tolist(), waiting.tolist()
+    start, at, ready, order = int(done.sum()), 0, [], []
+    for slot in range(start, start + len(source)):
+        while at < len(waiting) and (released[at] <= slot or not ready):
+            heapq.heappush(ready, (due[waiting[at]], waiting[at]))
+            at += 1
+        order.append(heapq.heappop(ready)[1])
+    return source[order], block[order]
+
+
+def _slots(spark: SparkSession, names: list[str | None], blocks: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """(source, turn, slot) of every block."""
+    if not names:
+        return spark.createDataFrame([], "source string, turn long, slot long")
+    ideal = IdealStream(blocks, weights)
+    shared = spark.sparkContext.broadcast((ideal, np.array(names, object)))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        ideal, names = shared.value
+        for batch in batches:
+            for done, then in zip(batch["done"], batch["then"]):
+                source, block = pfair_slots(ideal, done, then)
+                yield pd.DataFrame({"source": names[source], "turn": block, "slot": np.arange(len(block)) + done.sum()})
+
+    edges = [(done.tolist(), then.tolist()) for done, then in periods(ideal, max(PERIOD, 16 * len(names)))]
+    return spark.createDataFrame(edges, "done array<long>, then array<long>").mapInPandas(place, "source string, turn long, slot long")
 
 
 def mix_sources(
@@ -102,11 +153,7 @@ def mix_sources(
     target = counts**flatten if weights is None else np.array([weights[s] for s in names], float)
     if len(names) and not target.min() > 0:
         raise ValueError("weights must be positive")
-    period = 1 << max(10, (4 * len(names)).bit_length())
-    runs = spark.createDataFrame(
-        [(names[s], *run) for s, *run in schedule(-(-counts // rows_per_block), target, period)],
-        "source string, first_block long, end_block long, first_slot long, period int, slots array<int>",
-    ).withColumn("each", F.size("slots"))
+    slots = _slots(spark, names, -(-counts // rows_per_block), target)
 
     # Number the rows of a source bucket by bucket, so that a large source is many small windows.
     buckets = max(1, int(counts.sum()) // ROWS_PER_BUCKET)
@@ -123,11 +170,8 @@ def mix_sources(
         .withColumn("block", F.floor(F.col("rank") / rows_per_block))
         .select("row", F.col("source").alias("own"), "rank", "block")
     )
-    turn = F.col("block") - F.col("first_block")
-    slot = F.col("first_slot") + F.floor(turn / F.col("each")) * F.col("period") + F.get("slots", (turn % F.col("each")).cast("int"))
-    placed = numbered.join(
-        F.broadcast(runs),
-        F.col("own").eqNullSafe(F.col("source")) & (F.col("block") >= F.col("first_block")) & (F.col("block") < F.col("end_block")),
-    ).select("row", (slot * rows_per_block + F.col("rank") % rows_per_block).alias("place"))
+    placed = numbered.join(slots, F.col("own").eqNullSafe(F.col("source")) & (F.col("block") == F.col("turn"))).select(
+        "row", (F.col("slot") * rows_per_block + F.col("rank") % rows_per_block).alias("place")
+    )
     kept = [F.col("row").getField(c).alias(c) for c in docs.columns if c.lower() != position_col.lower()]
     return placed.select(*kept, F.col("place").alias(position_col))

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from reelscope.llm.jobs import word_tokenizer
-from reelscope.llm.mixing import mix_sources, pfair_slots
+from reelscope.llm.mixing import IdealStream, mix_sources, periods, pfair_slots
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.vectors import nearest_vectors, similar_vectors
 
@@ -58,12 +58,20 @@ def test_nearest_vectors_find_nine_in_ten(spark, vectors):
     assert np.mean(hits) >= 0.9 and found["query_id"].nunique() == len(x) // 20
 
 
-def test_no_source_strays_a_block_from_its_share():
-    slots = np.array([1, 5, 26, 32])
-    order = np.array(pfair_slots(slots))
-    for source, n in enumerate(slots):
-        taken = np.cumsum(order == source)
-        assert np.abs(taken - np.arange(1, len(order) + 1) * n / len(order)).max() < 1
+@pytest.mark.parametrize("weights", [[1, 5, 26, 32], [19] + [1] * 19, [0.5, 0.3, 0.1999, 0.0001], [1 / (k + 1) for k in range(300)]])
+def test_no_source_strays_a_block_from_its_share(weights):
+    weights = np.array(weights, float) / sum(weights)
+    blocks = np.maximum(1, (weights * 60_000).astype(int))
+    blocks[-1] += 500  # the last source goes on after the others
+    ideal = IdealStream(blocks, weights)
+    order = np.concatenate([pfair_slots(ideal, done, then)[0] for done, then in periods(ideal, 5000)])
+    assert np.array_equal(np.bincount(order), blocks)
+    share = np.array([ideal.progress(slot) for slot in range(1, len(order) + 1)])
+    for source in range(len(weights)):
+        assert np.abs(np.cumsum(order == source) - share[:, source]).max() < 1
+    # While all sources last, their shares are the exact weights.
+    lasts = int((blocks / weights).min())
+    assert np.allclose(share[:lasts], np.arange(1, lasts + 1)[:, None] * weights)
 
 
 def test_mixing_keeps_every_row_and_spreads_sources(spark):
