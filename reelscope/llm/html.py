@@ -3,15 +3,16 @@
 Text nodes are grouped by their path of structural tags from the root. Articles
 repeat a few paths with much text and punctuation, navigation repeats others
 with little; length per node and punctuation per node are fused into one ratio
-per path, smoothed along the page, and thresholded. The smallest element that
-holds most of the text on the chosen paths is the article, and all of its blocks
-belong to it, short ones too.
+per path, smoothed along the page, and thresholded. All blocks on the chosen
+paths are kept. So are all others, short ones too, in the smallest element that
+holds every path chosen for its own text, or in the <article> or <main> around it.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -34,19 +35,20 @@ _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 #: A new element of this kind ends an open one of these kinds.
 _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
+#: Elements that hold a part of an article, never all of it.
+_TEXT_ONLY = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "dd"}
 #: Elements that never hold an article's text.
 _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "noscript", "template", "svg", "canvas", "object", "audio", "video", *_RAW}
 #: Words in a class, id or role that mark everything but the article.
 _ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
 
-@dataclass
+@dataclass(eq=False)
 class _Element:
     tag: str
     parent: _Element | None
     aside: bool
     path: str
-    chosen: float = 0.0
 
 
 @dataclass
@@ -119,11 +121,8 @@ def _blocks(page: str) -> list[_Block]:
     return [b for b in blocks if b.text]
 
 
-def main_text(page: str | None) -> str:
-    """The article's blocks, one to a line, with white space inside a block as single spaces."""
-    blocks = _blocks(page or "")
-    if not blocks:
-        return ""
+def _main_paths(blocks: list[_Block]) -> tuple[set[str], Counter[_Element]]:
+    """The chosen paths, and how many characters each element holds on those chosen for more than their neighbours."""
     paths: dict[str, list[tuple[int, int]]] = defaultdict(list)
     for block in blocks:
         paths[block.element.path].append((len(block.text), len(_PUNCTUATION.findall(block.text))))
@@ -135,25 +134,31 @@ def main_text(page: str | None) -> str:
         smoothed[block.element.path].append((padded[i] + 2 * padded[i + 1] + padded[i + 2]) / 4)
     level = {p: sum(v) / len(v) for p, v in smoothed.items()}
     threshold = sum(level.values()) / len(level) / 2
-    total = 0.0
-    for block in blocks:
-        if level[block.element.path] >= threshold:
-            total += len(block.text)
-            element = block.element
-            while element is not None:
-                element.chosen += len(block.text)
-                element = element.parent
-    article = max(blocks, key=lambda b: b.element.chosen).element
-    while article.parent is not None and (article.chosen < 0.7 * total or article.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "dd")):
-        article = article.parent
-    kept = []
+    chosen = {p for p in level if level[p] >= threshold}
+    held: Counter[_Element] = Counter()
     for block in blocks:
-        element = block.element
-        while element is not None and element is not article:
-            element = element.parent
-        if element is article:
-            kept.append(block.text)
-    return "\n".join(kept)
+        if block.element.path in chosen and ratio[block.element.path] >= threshold:
+            for element in _upwards(block.element):
+                held[element] += len(block.text)
+    return chosen, held
+
+
+def _upwards(element: _Element | None) -> Iterator[_Element]:
+    while element is not None:
+        yield element
+        element = element.parent
+
+
+def main_text(page: str | None) -> str:
+    """The article's blocks, one to a line, with white space inside a block as single spaces."""
+    blocks = _blocks(page or "")
+    if not blocks:
+        return ""
+    chosen, held = _main_paths(blocks)
+    around = list(_upwards(max(blocks, key=lambda b: held[b.element]).element))
+    around = [e for e in around if held[e] == held[around[-1]]]
+    article = next((e for e in around if e.tag in ("article", "main")), None) or next(e for e in around if e.tag not in _TEXT_ONLY)
+    return "\n".join(b.text for b in blocks if b.element.path in chosen or article in _upwards(b.element))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", *, text_col: str = "text") -> DataFrame:

@@ -54,6 +54,14 @@ def test_main_text_leaves_out_everything_around_the_article(spark):
     assert {r["id"]: r["text"] for r in extract_text(table).collect()} == {1: expected, 2: "", 3: "", 4: "<"}
 
 
+def test_main_text_keeps_headings_and_all_sections():
+    long, short = "A long sentence, with commas, and more. " * 20, "A short section, but one of the article. " * 4
+    page = f"<body><div>Menu</div><article><h1>Title</h1><div><p>{long}</p><p>{long}</p></div><section><h2>More</h2><p>{short}</p></section></article></body>"
+    assert main_text(page).split("\n") == ["Title", long.strip(), long.strip(), "More", short.strip()]
+    page = f"<body><div><div><p>{long}</p><p>{long}</p></div><div><h2>More</h2><p>{short}</p></div></div>{'<div>Menu</div>' * 5}</body>"
+    assert main_text(page).split("\n") == [long.strip(), long.strip(), "More", short.strip()]
+
+
 def plain_fingerprint(text: str) -> int:
     words = "".join(c.lower() if c.isascii() else c for c in text).encode().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
