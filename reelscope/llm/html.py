@@ -6,6 +6,9 @@ with little; length per node and punctuation per node are fused into one ratio
 per path, smoothed along the page, and thresholded. All blocks on the chosen
 paths are kept. So are all others, short ones too, in the smallest element that
 holds every path chosen for its own text, or in the <article> or <main> around it.
+
+Elements named like menus, adverts or comments are left out, unless they hold an
+article or most of the text on the chosen paths: themes name wrappers like that too.
 """
 
 from __future__ import annotations
@@ -39,7 +42,7 @@ _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
 _TEXT_ONLY = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "dd"}
 #: Elements that never hold an article's text.
 _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "noscript", "template", "svg", "canvas", "object", "audio", "video", *_RAW}
-#: Words in a class, id or role that mark everything but the article.
+#: Words in a class, id or role that speak against an article.
 _ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
 
@@ -49,16 +52,22 @@ class _Element:
     parent: _Element | None
     aside: bool
     path: str
+    named_aside: bool = False
+    holds_article: bool = False
 
 
 @dataclass
 class _Block:
     element: _Element
-    parts: list[str] = field(default_factory=list)
+    #: Texts with the element inside the line that is named aside, if any.
+    parts: list[tuple[str, _Element | None]] = field(default_factory=list)
     text: str = ""
 
+    def join(self) -> None:
+        self.text = " ".join("".join(text for text, _ in self.parts).split())
+
 
-def _is_aside(tag: str, attributes: str, parent: _Element) -> bool:
+def _is_aside(tag: str, parent: _Element) -> bool:
     if tag in _ASIDE:
         return True
     if tag == "header":  # a page's header, but not an article's own
@@ -67,21 +76,24 @@ def _is_aside(tag: str, attributes: str, parent: _Element) -> bool:
                 return False
             parent = parent.parent
         return True
-    if tag in ("html", "body", "main", "article"):
-        return False
+    return False
+
+
+def _is_named_aside(attributes: str) -> bool:
     names = (next(filter(None, m.groups()[1:]), "") for m in _ATTRIBUTE.finditer(attributes))
     return any(part.lower() in _ASIDE_NAMES for name in names for part in _NAME_PART.findall(name))
 
 
 def _blocks(page: str) -> list[_Block]:
-    """Blocks of text in page order, without those in elements set aside."""
+    """Blocks of text in page order, without those in elements that never hold an article's text."""
     root = _Element("", None, False, "")
     element, at, blocks = root, 0, [_Block(root)]
     inline_aside: list[str] = []
+    inline: _Element | None = None
 
     def text(end: int) -> None:
-        if end > at and not element.aside and not inline_aside:
-            blocks[-1].parts.append(unescape(page[at:end]))
+        if end > at and not element.aside:
+            blocks[-1].parts.append((unescape(page[at:end]), inline if inline_aside else None))
 
     while match := _MARKUP.search(page, at):
         text(match.start())
@@ -96,10 +108,12 @@ def _blocks(page: str) -> list[_Block]:
             continue
         if tag in _INLINE:
             if tag == "br":
-                blocks[-1].parts.append(" ")
+                blocks[-1].parts.append((" ", None))
             elif close and inline_aside and inline_aside[-1] == tag:
                 inline_aside.pop()
-            elif not close and tag not in _VOID and (inline_aside and tag == inline_aside[-1] or _is_aside(tag, attributes, element)):
+            elif not close and tag not in _VOID and (inline_aside and tag == inline_aside[-1] or _is_named_aside(attributes)):
+                if not inline_aside:
+                    inline = _Element(tag, element, False, element.path, named_aside=True)
                 inline_aside.append(tag)
             continue
         inline_aside.clear()
@@ -113,11 +127,37 @@ def _blocks(page: str) -> list[_Block]:
             ends = _CLOSES.get(tag, {"p"})
             while element.tag in ends:
                 element = element.parent
-            element = _Element(tag, element, element.aside or _is_aside(tag, attributes, element), f"{element.path}/{tag}")
+            element = _Element(tag, element, element.aside or _is_aside(tag, element), f"{element.path}/{tag}")
+            named = _is_named_aside(attributes)
+            if tag == "main" or tag == "article" and not named:  # comments and teasers can be articles of their own
+                for outer in _upwards(element):
+                    outer.holds_article = True
+            element.named_aside = named and tag not in ("html", "body", "main", "article")
         blocks.append(_Block(element))
     text(len(page))
     for block in blocks:
-        block.text = " ".join("".join(block.parts).split())
+        block.join()
+    return [b for b in blocks if b.text]
+
+
+def _without_named_asides(blocks: list[_Block]) -> list[_Block]:
+    """Leave out what is named aside and holds neither an article nor most of the text on the chosen paths."""
+    if not any(e.named_aside for b in blocks for e in (*_upwards(b.element), *(i for _, i in b.parts if i))):
+        return blocks
+    chosen, held = _main_paths(blocks)
+    total = max(held.values())
+    for block in blocks:
+        if block.element.path in chosen:
+            for text, inline in block.parts:
+                if inline:
+                    held[inline] += len(text)
+
+    def is_left_out(element: _Element) -> bool:
+        return any(e.named_aside and not e.holds_article and 2 * held[e] <= total for e in _upwards(element))
+
+    for block in blocks:
+        block.parts = [] if is_left_out(block.element) else [(t, i) for t, i in block.parts if not (i and is_left_out(i))]
+        block.join()
     return [b for b in blocks if b.text]
 
 
@@ -151,7 +191,7 @@ def _upwards(element: _Element | None) -> Iterator[_Element]:
 
 def main_text(page: str | None) -> str:
     """The article's blocks, one to a line, with white space inside a block as single spaces."""
-    blocks = _blocks(page or "")
+    blocks = _without_named_asides(_blocks(page or ""))
     if not blocks:
         return ""
     chosen, held = _main_paths(blocks)

@@ -62,6 +62,15 @@ def test_main_text_keeps_headings_and_all_sections():
     assert main_text(page).split("\n") == [long.strip(), long.strip(), "More", short.strip()]
 
 
+@pytest.mark.parametrize("names", ["content has-sidebar", "widget Blog"])
+def test_main_text_reads_articles_in_wrappers_named_like_asides(names):
+    long, aside = "A long sentence, with commas, and more. " * 20, '<div class="comments"><article class="comment"><p>Nice, thanks!</p></article></div>'
+    for article in (f"<article><p>{long}</p></article>", f"<div><p>{long}</p><p>{long}</p></div>"):
+        found = main_text(f'<body><div class="menu">Home</div><div class="{names}">{article}</div>{aside}</body>')
+        assert set(found.split("\n")) == {long.strip()}
+    assert main_text(f'<body><p><span class="{names}">{long}</span> <span class="share">Share</span></p></body>') == long.strip()
+
+
 def plain_fingerprint(text: str) -> int:
     words = "".join(c.lower() if c.isascii() else c for c in text).encode().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
