@@ -10,6 +10,12 @@ within one block of the ideal stream at all times.
 The slots are worked out period by period in Spark tasks. What a period begins
 and ends with is settled beforehand, without going through its slots one by one:
 all blocks due by its end, and of those begun the most urgent that still fit.
+
+Beyond 1,000 sources, the small ones share lanes. A lane is scheduled
+like one source with their summed weight, and its turns go to its sources by the
+same rule, each lane in a task. Sources that run out at about the same time share
+a lane, so that none takes over much of another's weight. They stay within two
+blocks of the ideal stream of their lane.
 """
 
 from __future__ import annotations
@@ -19,10 +25,14 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
+
+from reelscope.llm.tables import stored
 
 ROWS_PER_BUCKET = 20_000
-MAX_SOURCES = 1_000
+#: Up to so many sources, the largest weights first, have a lane of their own.
+OWN_LANES = 1_000
+BLOCKS_PER_LANE = 1_000_000
 PERIOD = 1 << 14
 #: Times this close to a whole slot are that slot.
 _ROUNDING = 1e-6
@@ -102,22 +112,54 @@ def pfair_slots(ideal: IdealStream, done: np.ndarray, then: np.ndarray) -> tuple
     return source[order], block[order]
 
 
-def _slots(spark: SparkSession, names: list[str | None], blocks: np.ndarray, weights: np.ndarray) -> DataFrame:
-    """(source, turn, slot) of every block."""
-    if not names:
+def _with_lanes(sources: DataFrame, blocks: int) -> DataFrame:
+    """Add the number of each source's lane: up to OWN_LANES if it has one of its own."""
+    order = Window.orderBy(F.desc("weight"), "source")
+    largest = sources.orderBy(F.desc("weight"), "source").limit(OWN_LANES)
+    largest = largest.select(F.col("source").alias("large"), F.row_number().over(order).alias("own_lane"))
+    parts = 1 + blocks // BLOCKS_PER_LANE
+    end = F.floor(4 * F.log2(F.col("blocks") / F.col("weight"))) + 2 * OWN_LANES + 4_000  # the same within a fifth
+    shared = end * parts + F.pmod(F.xxhash64("source"), F.lit(parts))
+    found = sources.join(F.broadcast(largest), F.col("source").eqNullSafe(F.col("large")), "left")
+    return found.select("source", "blocks", "weight", F.coalesce("own_lane", shared).alias("lane"))
+
+
+def _schedule(ideal: IdealStream, edges: Iterator[tuple[np.ndarray, np.ndarray]], names: np.ndarray, name: str) -> Iterator[pd.DataFrame]:
+    for done, then in edges:
+        owner, turn = pfair_slots(ideal, done, then)
+        yield pd.DataFrame({name: names[owner], "turn": turn, "slot": np.arange(len(turn)) + done.sum()})
+
+
+def _slots(sources: DataFrame) -> DataFrame:
+    """(source, turn, slot) of every block of the sources, given with their blocks, weight and lane."""
+    spark = sources.sparkSession
+    lanes = sources.groupBy("lane").agg(F.sum("blocks").alias("blocks"), F.sum("weight").alias("weight")).orderBy("lane").toPandas()
+    if lanes.empty:
         return spark.createDataFrame([], "source string, turn long, slot long")
-    ideal = IdealStream(blocks, weights)
-    shared = spark.sparkContext.broadcast((ideal, np.array(names, object)))
+    ideal = IdealStream(lanes["blocks"].to_numpy(np.int64), lanes["weight"].to_numpy(float))
+    shared = spark.sparkContext.broadcast((ideal, lanes["lane"].to_numpy(np.int64)))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ideal, names = shared.value
+        ideal, numbers = shared.value
         for batch in batches:
-            for done, then in zip(batch["done"], batch["then"]):
-                source, block = pfair_slots(ideal, done, then)
-                yield pd.DataFrame({"source": names[source], "turn": block, "slot": np.arange(len(block)) + done.sum()})
-
-    edges = [(done.tolist(), then.tolist()) for done, then in periods(ideal, max(PERIOD, 16 * len(names)))]
-    return spark.createDataFrame(edges, "done array<long>, then array<long>").mapInPandas(place, "source string, turn long, slot long")
+            yield from _schedule(ideal, zip(batch["done"], batch["then"]), numbers, "lane")
+
+    def share(own: pd.DataFrame) -> pd.DataFrame:
+        own = own.sort_values("source", ignore_index=True)
+        ideal = IdealStream(own["blocks"].to_numpy(np.int64), own["weight"].to_numpy(float))
+        found = pd.concat(_schedule(ideal, periods(ideal, max(PERIOD, 16 * len(own))), own["source"].to_numpy(object), "source"))
+        return found.rename(columns={"slot": "lane_turn"}).assign(shared_lane=own["lane"][0])
+
+    edges = [(done.tolist(), then.tolist()) for done, then in periods(ideal, max(PERIOD, 16 * len(lanes)))]
+    slots = spark.createDataFrame(edges, "done array<long>, then array<long>").mapInPandas(place, "lane long, turn long, slot long")
+    alone = sources.where(F.col("lane") <= OWN_LANES).select("source", "lane")
+    found = slots.join(F.broadcast(alone), "lane").select("source", "turn", "slot")
+    if lanes["lane"].max() <= OWN_LANES:
+        return found
+    turns = sources.where(F.col("lane") > OWN_LANES).groupBy("lane").applyInPandas(share, "source string, turn long, lane_turn long, shared_lane long")
+    slots = slots.withColumnRenamed("turn", "of_lane")
+    both = turns.join(slots, (F.col("shared_lane") == F.col("lane")) & (F.col("lane_turn") == F.col("of_lane")))
+    return found.unionByName(both.select("source", "turn", "slot"))
 
 
 def mix_sources(
@@ -139,24 +181,29 @@ def mix_sources(
     filled block. Within a source the order is by a hash of the row's id, so
     delivery order doesn't show. No row is dropped or repeated. A null source
     is a source like any other; null ids and repeated rows keep their places;
-    an empty table gives an empty result. Up to 1,000 sources.
+    an empty table gives an empty result.
     """
     spark = docs.sparkSession
     rows = docs.select(
-        F.struct(*docs.columns).alias("row"), F.col(source_col).alias("source"), F.xxhash64(F.col(id_col)).alias("draw")
+        F.struct(*docs.columns).alias("row"), F.col(source_col).cast("string").alias("source"), F.xxhash64(F.col(id_col)).alias("draw")
     )
-    sizes = {r["source"]: r["count"] for r in rows.groupBy("source").count().limit(MAX_SOURCES + 1).collect()}
-    if len(sizes) > MAX_SOURCES:
-        raise ValueError(f"more than {MAX_SOURCES} sources")
-    names = sorted(sizes, key=lambda s: (s is None, s))
-    counts = np.array([sizes[s] for s in names], np.int64)
-    target = counts**flatten if weights is None else np.array([weights[s] for s in names], float)
-    if len(names) and not target.min() > 0:
-        raise ValueError("weights must be positive")
-    slots = _slots(spark, names, -(-counts // rows_per_block), target)
+    sizes = rows.groupBy("source").agg(F.count("*").alias("rows"))
+    if weights is None:
+        sizes = sizes.withColumn("weight", F.pow("rows", F.lit(flatten)))
+    else:
+        given = spark.createDataFrame([(s, float(w)) for s, w in weights.items()], "of string, weight double")
+        sizes = sizes.join(given, F.col("source").eqNullSafe(F.col("of")), "left")
+    sizes = stored(sizes.select("source", "rows", "weight", F.ceil(F.col("rows") / rows_per_block).alias("blocks")), "source-sizes")
+    total = sizes.agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.sum("blocks"), F.lit(0)).alias("blocks"),
+        F.count_if(~F.coalesce((F.col("weight") > 0) & (F.col("weight") < float("inf")), F.lit(False))).alias("wrong"),
+    ).first()
+    if total["wrong"]:
+        raise ValueError("every source needs a positive weight")
+    slots = _slots(stored(_with_lanes(sizes, total["blocks"]), "source-lanes"))
 
     # Number the rows of a source bucket by bucket, so that a large source is many small windows.
-    buckets = max(1, int(counts.sum()) // ROWS_PER_BUCKET)
+    buckets = max(1, total["rows"] // ROWS_PER_BUCKET)
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64("draw", F.lit(1)), F.lit(buckets)))
     before = Window.partitionBy("source").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = rows.groupBy("source", "bucket").count().select(

@@ -85,6 +85,20 @@ def test_mixing_keeps_every_row_and_spreads_sources(spark):
     assert mix_sources(table.limit(0)).count() == 0
 
 
+def test_mixing_takes_thousands_of_sources(spark):
+    rows = [(i, "big" if i % 2 else f"site{i % 5000}") for i in range(20_000)]
+    table = spark.createDataFrame(rows, "doc_id long, source string")
+    found = mix_sources(table, weights={"big": 2500.0} | {f"site{k}": 1.0 for k in range(0, 5000, 2)}, rows_per_block=1)
+    found = found.orderBy("mix_position").toPandas()
+    assert Counter(found["source"]) == Counter(s for _, s in rows)
+    assert found["mix_position"].tolist() == list(range(20_000))
+    assert np.abs((found["source"] == "big").cumsum() - np.arange(1, 20_001) / 2).max() < 1
+    # Every site has a fourth of its rows in each fourth of the stream, up to two blocks.
+    small = found[found["source"] != "big"]
+    each = small.groupby(["source", small["mix_position"] // 5000]).size().unstack(fill_value=0).cumsum(axis=1)
+    assert (each - np.arange(1, 5)).abs().to_numpy().max() < 2
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     texts = [None, "", "Tea, please!", "many words here " * 4000, "</s> and \x1c odd ones", "été 東京 🙂"] + [f"line {i} " * (i % 300) for i in range(400)]
     table = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, size int")
