@@ -128,6 +128,12 @@ def test_sequences_follow_the_mix_of_sources(spark):
     assert found.groupby("doc_id")["length"].sum().eq(found.groupby("doc_id")["doc_tokens"].first()).all()
 
 
+def test_documents_without_language_labels_are_kept(spark):
+    texts = ["Tea, please!", "été", "東京", "12 + 3", "", None]
+    table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, table, "").collect()} == {0, 1, 2}
+
+
 def test_every_stage_but_the_last_returns_documents(spark, odd_dir):
     docs = spark.read.parquet(os.path.join(odd_dir, "documents.parquet"))
     columns, n = docs.columns, docs.count()
