@@ -10,16 +10,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from reelscope.llm import html, language, mixing, packing, repeats, simhash, toxicity, vectors, warc
-from reelscope.llm.tables import held_out, read_parquet
+from reelscope.llm import alignment, html, language, mixing, packing, quality, repeats, simhash, toxicity, vectors, warc
+from reelscope.llm.tables import held_out, read_parquet, stored
 from reelscope.workspace import new_run_dir
 
 TOXIC_FROM = 0.3
 
 
+def tokenizer_file(name: str) -> str:
+    """A tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def word_tokenizer() -> str:
-    """The word-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    """The word-level BPE tokenizer that documents are packed with."""
+    return tokenizer_file("word_bpe_49k.json")
 
 
 def archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,3 +107,23 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in a stream that mixes the sources, small ones lifted."""
     return mixing.mix_sources(read_parquet(spark, tables_dir, "documents").select("doc_id", "source"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how common its matches are in the whole corpus."""
+    docs = read_parquet(spark, tables_dir, "documents")
+    aligned = alignment.align_tokenizers(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    weighed = alignment.weigh_links(stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens"))
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents to keep: those with enough words and few repeats that the weighed rules find more likely good than poor."""
+    measured = stored(quality.measure_texts(read_parquet(spark, tables_dir, "documents")), "text-measures")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    judged = quality.judge_texts(measured, quality.learn_votes(measured.where(~failed)))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality",
+    )
