@@ -41,7 +41,7 @@ _CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
 #: Elements that hold a part of an article, never all of it.
 _TEXT_ONLY = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "blockquote", "pre", "td", "dd"}
 #: Elements that never hold an article's text.
-_ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "noscript", "template", "svg", "canvas", "object", "audio", "video", *_RAW}
+_ASIDE = {"head", "nav", "footer", "aside", "button", "select", "menu", "dialog", "noscript", "template", "svg", "canvas", "object", "audio", "video", *_RAW}
 #: Words in a class, id or role that speak against an article.
 _ASIDE_NAMES = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "pagination", "popup", "promo", "promotion", "related", "replies", "respond", "search", "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
 
@@ -132,7 +132,8 @@ def _blocks(page: str) -> list[_Block]:
             if tag == "main" or tag == "article" and not named:  # comments and teasers can be articles of their own
                 for outer in _upwards(element):
                     outer.holds_article = True
-            element.named_aside = named and tag not in ("html", "body", "main", "article")
+            # Some frameworks wrap the whole page in a form, so a form is judged by what it holds, like a name.
+            element.named_aside = tag == "form" or named and tag not in ("html", "body", "main", "article")
         blocks.append(_Block(element))
     text(len(page))
     for block in blocks:
@@ -141,7 +142,10 @@ def _blocks(page: str) -> list[_Block]:
 
 
 def _without_named_asides(blocks: list[_Block]) -> list[_Block]:
-    """Leave out what is named aside and holds neither an article nor most of the text on the chosen paths."""
+    """Leave out what is named aside and holds no article.
+
+    Inside an article, and on pages without one, that must not be most of the text on the chosen paths.
+    """
     if not any(e.named_aside for b in blocks for e in (*_upwards(b.element), *(i for _, i in b.parts if i))):
         return blocks
     chosen, held = _main_paths(blocks)
@@ -152,8 +156,12 @@ def _without_named_asides(blocks: list[_Block]) -> list[_Block]:
                 if inline:
                     held[inline] += len(text)
 
+    def is_beside_article(element: _Element) -> bool:
+        *inner, page = _upwards(element)
+        return page.holds_article and not any(e.tag in ("article", "main") for e in inner)
+
     def is_left_out(element: _Element) -> bool:
-        return any(e.named_aside and not e.holds_article and 2 * held[e] <= total for e in _upwards(element))
+        return any(e.named_aside and not e.holds_article and (2 * held[e] <= total or is_beside_article(e)) for e in _upwards(element))
 
     for block in blocks:
         block.parts = [] if is_left_out(block.element) else [(t, i) for t, i in block.parts if not (i and is_left_out(i))]
@@ -195,9 +203,12 @@ def main_text(page: str | None) -> str:
     if not blocks:
         return ""
     chosen, held = _main_paths(blocks)
-    around = list(_upwards(max(blocks, key=lambda b: held[b.element]).element))
+    best = max(blocks, key=lambda b: held[b.element]).element
+    around = list(_upwards(best))
     around = [e for e in around if held[e] == held[around[-1]]]
-    article = next((e for e in around if e.tag in ("article", "main")), None) or next(e for e in around if e.tag not in _TEXT_ONLY)
+    article = next((e for e in around if e.tag in ("article", "main")), None) or next(
+        e for e in around if e.tag not in _TEXT_ONLY or e.tag == "td" and e is not best
+    )
     return "\n".join(b.text for b in blocks if b.element.path in chosen or article in _upwards(b.element))
 
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 import io
 import os
 import random
+import re
+from html import unescape
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 from hypothesis import given, strategies as st
@@ -71,6 +74,30 @@ def test_main_text_reads_articles_in_wrappers_named_like_asides(names):
     assert main_text(f'<body><p><span class="{names}">{long}</span> <span class="share">Share</span></p></body>') == long.strip()
 
 
+def test_main_text_is_the_article_of_every_given_page(sf001):
+    pages = pq.read_table(os.path.join(os.path.dirname(sf001), "sf0.1", "pages.parquet"), columns=["html"])["html"].to_pylist()
+    compared = 0
+    for page in pages:
+        articles = re.findall("<article>(.*?)</article>", page or "", re.S)
+        if len(articles) == 1:
+            blocks = re.split("</?(?:p|h[1-6]|div|ul|li|section|blockquote)(?:\\s[^>]*)?>", articles[0])
+            plain = [" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
+            assert main_text(page) == "\n".join(filter(None, plain))
+            compared += 1
+    assert compared > len(pages) / 2
+
+
+def test_main_text_of_pages_in_forms_and_tables():
+    long = "A long sentence, with commas, and more. " * 10
+    article = f"<p>{long}</p><p>{long}</p>"
+    for page in (
+        f"<body><form action='/'><div>{article}</div></form></body>",
+        f"<table><tr><td><a>Home</a> <a>News</a></td><td>{article}</td></tr></table>",
+        f"<div class='ad'><p>{long * 9}</p></div><article>{article}<form><p>Write to us, if you like.</p></form></article>",
+    ):
+        assert main_text(page).split("\n") == [long.strip()] * 2
+
+
 def plain_fingerprint(text: str) -> int:
     words = "".join(c.lower() if c.isascii() else c for c in text).encode().split()
     shingles = [b" ".join(words[i : i + 4]) for i in range(max(1, len(words) - 3))] if words else []
