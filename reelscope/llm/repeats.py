@@ -272,3 +272,25 @@ def remove_repeats(
     joined = joined.select("row", cut(data(F.col("row").getField(text_col)), "spans").alias("cut"))
     names = [c for c in docs.columns if c.lower() not in (kept_col.lower(), removed_col.lower())]
     return joined.select(*[F.col("row").getField(c).alias(c) for c in names], F.col("cut.kept").alias(kept_col), F.col("cut.removed").alias(removed_col))
+
+
+def cut_at_characters(text: Column | str, removed: Column | str) -> Column:
+    """`text` without the byte ranges of `removed`; a character that loses some of its bytes goes whole."""
+    text = F.col(text) if isinstance(text, str) else text
+    data = F.encode(text, "utf-8")
+
+    def inside(place: Column) -> Column:
+        """Whether the byte at `place` continues a character."""
+        return F.substring(data, place + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf"))
+
+    def moved(place: Column, step: int) -> Column:
+        """The nearest start of a character at or beyond `place`, which is at most three bytes away."""
+        found = F.when(~inside(place), place)
+        for far in (1, 2):
+            found = found.when(~inside(place + far * step), place + far * step)
+        return found.otherwise(place + 3 * step)
+
+    starts = F.concat(F.array(F.lit(0)), F.transform(removed, lambda span: moved(span["end"], 1)))
+    ends = F.concat(F.transform(removed, lambda span: moved(span["start"], -1)), F.array(F.octet_length(text)))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, F.greatest(end - start, F.lit(0))).cast("string"))
+    return F.array_join(parts, "")

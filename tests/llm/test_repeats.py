@@ -67,3 +67,16 @@ def test_repeated_rows_lose_everything_and_an_empty_table_stays_empty(spark):
     found = repeats.remove_repeats(table, min_bytes=MIN_BYTES)
     assert [bytes(r["kept"]) for r in found.collect()] == [b"", b"", b""]
     assert repeats.remove_repeats(table.limit(0), min_bytes=MIN_BYTES).count() == 0
+
+
+def test_cut_texts_keep_all_whole_characters(spark):
+    text = "a\ufffdé–😀b\ufffd"
+    spans = [[], [(0, 1)], [(1, 2)], [(5, 6)], [(5, 7), (8, 9)], [(9, 10), (12, 13)], [(0, 17)], [(14, 17)], [(3, 5), (6, 10)]]
+    table = spark.createDataFrame([(i, text, s) for i, s in enumerate(spans)], "id int, text string, removed array<struct<start: int, end: int>>")
+    for row in table.withColumn("left", repeats.cut_at_characters("text", "removed")).collect():
+        at, left = 0, ""
+        for character in text:
+            size = len(character.encode())
+            left += "" if any(a < at + size and b > at for a, b in spans[row["id"]]) else character
+            at += size
+        assert row["left"] == left
