@@ -34,6 +34,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: tiktoken's pattern matcher gives up on much longer runs of white space.
 _LONG_BLANK = re.compile(r"\s{1000}")
 CHARS_AT_ONCE = 1_000_000
+COMMON_PAIRS = 1_000_000
 #: Size of the remembered windows.
 _BYTES_KEPT = 100_000_000
 _LINK = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("times", pa.int32())])
@@ -242,12 +243,25 @@ def weigh_links(aligned: DataFrame) -> DataFrame:
 
     n_links counts its links, n_best those whose b is linked to their a in the
     most documents (ties count), and count_sum adds up the documents that hold
-    each link. `aligned` is read twice, so pass a stored table.
+    each link. `aligned` is read several times, so pass a stored table.
+
+    Few pairs make up most links. Those that hold at least one in COMMON_PAIRS
+    links, which can't be more than that many, go to every task. Only links of
+    the other pairs are shuffled, and none of these is common enough to burden a task.
     """
     counts = stored(count_links(aligned), "token-links")
-    links = aligned.select("row", F.inline("links")).join(counts, ["a", "b"])
-    sums = links.groupBy("row").agg(
-        F.sum(F.col("times").cast("long")).alias("n_links"), F.sum(F.when(F.col("best"), F.col("times")).otherwise(0)).alias("n_best"),
-        F.sum(F.col("times") * F.col("n_docs")).alias("count_sum"),
-    )
-    return aligned.drop("links").join(sums, "row", "left").fillna(0, ["n_links", "n_best", "count_sum"])
+    total = counts.agg(F.coalesce(F.sum("n_docs"), F.lit(0))).first()[0]
+    is_common = F.col("n_docs") * COMMON_PAIRS >= total
+    common = F.broadcast(counts.where(is_common))
+    links = aligned.select("row", F.inline("links"))
+    others = links.join(common, ["a", "b"], "left_anti").join(counts.where(~is_common), ["a", "b"])
+
+    def sums(found: DataFrame) -> DataFrame:
+        times = F.col("times").cast("long")
+        return found.groupBy("row").agg(
+            F.sum(times).alias("n_links"), F.sum(F.when(F.col("best"), times).otherwise(0)).alias("n_best"), F.sum(times * F.col("n_docs")).alias("count_sum")
+        )
+
+    names = ["n_links", "n_best", "count_sum"]
+    both = sums(links.join(common, ["a", "b"])).unionByName(sums(others)).groupBy("row").agg(*[F.sum(name).alias(name) for name in names])
+    return aligned.drop("links").join(both, "row", "left").fillna(0, names)
