@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelscope.plans import activity, approximate, catalog, demographics, models, quality, rankings, reports, tags
+from reelscope.plans import activity, approximate, bursts, catalog, clean_star, cube, demographics, history, models, monthly_raters, quality, rankings, reports, tags, taste_rules
 from reelscope.functions import scalars
 from reelscope.functions.calendar import in_utc_year, utc_date, utc_month, utc_year
 from reelscope.operators import ranking, segments, star
@@ -121,9 +121,44 @@ def demographic_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return demographics.demographic_shares(T.users(spark, tables_dir), T.ratings(spark, tables_dir))
 
 
+def segment_rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cube.segment_rating_cube(T.ratings(spark, tables_dir), T.users(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- activity
 
 
+def rating_burst_report(spark: SparkSession, tables_dir: str, min_ratings: int = 10) -> DataFrame:
+    return bursts.rating_burst_report(T.ratings(spark, tables_dir), min_ratings)
+
+
+def rating_prior_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.rating_prior_history(T.ratings(spark, tables_dir))
+
+
+def movie_demand_forecast(spark: SparkSession, tables_dir: str, year: int = 2008, out_dir: str | None = None) -> DataFrame:
+    """Write the forecast, and its summed error beside that of repeating last year; return the forecast."""
+    out = out_dir or new_run_dir(spark, "movie_demand_forecast")
+    forecast = read_back(spark, write_table(history.movie_demand_forecast(T.ratings(spark, tables_dir), year), join_path(out, "forecast")))
+    write_table(history.forecast_errors(forecast), join_path(out, "errors"))
+    return forecast
+
+
+def raters_by_month_range(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store one summary per month and answer every range of months from these alone."""
+    out = out_dir or new_run_dir(spark, "raters_by_month_range")
+    path = write_table(monthly_raters.month_summaries(T.ratings(spark, tables_dir)), join_path(out, "month_summaries"))
+    return monthly_raters.raters_by_month_range(read_back(spark, path))
+
+
+def movies_liked_together(spark: SparkSession, tables_dir: str, min_share: str = "0.05") -> DataFrame:
+    return taste_rules.movies_liked_together(T.ratings(spark, tables_dir), min_share)
+
+
+def tag_rating_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return tags.tag_rating_in_force(T.tags(spark, tables_dir), T.ratings(spark, tables_dir))
+
+
 def monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.monthly_activity(T.ratings(spark, tables_dir))
 
@@ -258,6 +293,34 @@ def catalog_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     return read_back(spark, path)
 
 
+def clean_star_build(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the merged catalog, tidy raters, wide current ratings and a quarantine; return the wide rows.
+
+    The table `row_counts` beside them says how many ratings rows were kept,
+    superseded by a newer one of the same pair, and quarantined. A build whose
+    counts don't add up to the feed fails.
+    """
+    out = out_dir or new_run_dir(spark, "clean_star_build")
+    ratings, users = T.ratings(spark, tables_dir), T.users(spark, tables_dir)
+
+    def written(df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+        return read_back(spark, write_table(df, join_path(out, name), partition_by=partition_by), schema=df.schema)
+
+    movies = written(catalog.catalog_upsert(T.movies(spark, tables_dir), T.catalog_lines(spark, tables_dir)), "movies")
+    raters = written(clean_star.tidy_raters(users), "raters")
+    reasons = quality.rating_reasons(ratings, movies, users).withColumn("quarantined", F.col("reason").isNotNull())
+    checked = written(reasons, "checked_ratings", ["quarantined"])
+    current = written(clean_star.current_ratings(checked.where("not quarantined")), "current_ratings")
+    wide = written(clean_star.widen(current, movies, raters), "wide_ratings")
+    versions = current.agg(F.coalesce(F.sum("n_versions"), F.lit(0))).first()[0]
+    kept, quarantined, total = wide.count(), checked.where("quarantined").count(), ratings.count()
+    counts = [("kept", kept), ("superseded", versions - kept), ("quarantined", quarantined)]
+    written(spark.createDataFrame(counts, "outcome string, n_rows bigint"), "row_counts")
+    if sum(n for _, n in counts) != total or kept != current.count():
+        raise ValueError(f"{counts} do not add up to the {total} ratings rows")
+    return wide
+
+
 def movie_release_years(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.movie_release_years(T.movies(spark, tables_dir))
 
@@ -323,6 +386,12 @@ def streaming_windowed_counts_watermark(spark: SparkSession, tables_dir: str, ru
     return streams.streaming_windowed_counts_watermark(spark, T.feed_path(tables_dir, "ratings"), run)
 
 
+def streaming_windowed_counts_watermark_final(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Exact counts of all closed windows, the feed arriving year by year."""
+    run = run_dir or new_run_dir(spark, "streaming_windowed_counts_watermark_final")
+    return streams.streaming_windowed_counts_by_increment(spark, T.ratings(spark, tables_dir), run)
+
+
 def streaming_latest_rating_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_latest_rating_upsert")
     return streams.streaming_latest_rating_upsert(spark, T.feed_path(tables_dir, "ratings"), run)

@@ -9,7 +9,7 @@ the ratings feed is shuffled once, as sums per movie.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelscope.functions.calendar import utc_year
@@ -109,3 +109,23 @@ def genre_share_by_age(users: DataFrame, ratings: DataFrame, movies: DataFrame)
     totals = sets.where(F.col("__set") == 1).select(F.col("age").alias("total_age"), "age_rows")
     out = cells.join(totals, F.col("age").eqNullSafe(F.col("total_age")), "inner")
     return out.select("age", "genre", "n_rows", (F.col("n_rows") / F.col("age_rows")).alias("share"))
+
+
+def tag_rating_in_force(tags: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Every tag with the rating that its author had last given the movie by then.
+
+    Tags and ratings of a pair are laid out on one timeline, on which each tag
+    looks back at the newest rating so far, one of the same second included. Of
+    ratings in the same second, that received last counts, then the largest text.
+    """
+    rated = ratings.where(F.col("ts").isNotNull())
+    newest = F.struct(F.col("ts").alias("at"), "received_at", F.col("rating").isNotNull().alias("has_rating"), "rating")
+    given = tags.select("user_id", "movie_id", "ts", F.struct("tag").alias("given"))
+    both = given.unionByName(rated.select("user_id", "movie_id", "ts", newest.alias("rated")), allowMissingColumns=True)
+    so_far = Window.partitionBy("user_id", "movie_id").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    found = both.withColumn("in_force", F.max("rated").over(so_far)).where(F.col("given").isNotNull())
+    rating = F.col("in_force.rating")
+    return found.select(
+        "user_id", "movie_id", F.col("given.tag").alias("tag"), "ts", rating.alias("rating"), whole_stars(rating).alias("stars"),
+        F.col("in_force.at").alias("rated_at"),
+    )

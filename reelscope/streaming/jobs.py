@@ -105,6 +105,37 @@ def streaming_windowed_counts_watermark(
     return spark.read.schema(counts.schema).parquet(out)
 
 
+def streaming_windowed_counts_by_increment(
+    spark: SparkSession, ratings: DataFrame, run_dir: str, lateness: str = "1 day", window: str = "1 hour"
+) -> DataFrame:
+    """Hourly rating counts per movie for closed windows, the feed arriving one calendar year at a time.
+
+    The rows that were received in a year are one increment and one micro-batch,
+    after which the watermark moves to the newest event so far minus `lateness`.
+    A window closes when the watermark reaches its end, for all movies at once:
+    rows that arrive for it later are dropped even if it had none before. Each
+    window is written once, when it closes; those still open at the end are not
+    in the result. A run that was stopped goes on in the same `run_dir`: years
+    that have been delivered are not delivered again, and the checkpoint knows
+    which of them were counted.
+    """
+    arrivals, out = sink_path(run_dir, "arrivals"), sink_path(run_dir, "closed_windows")
+    received = F.year("received_at")
+    years = [row[0] for row in ratings.select(received.alias("year")).distinct().orderBy("year").collect()]
+    schema = T.StructType([T.StructField("window_start", T.TimestampNTZType()), T.StructField("movie_id", T.LongType()), T.StructField("n_rows", T.LongType())])
+    for year in years:
+        delivered = join_path(arrivals, f"{year}.parquet")
+        if not path_exists(spark, join_path(delivered, "_SUCCESS")):
+            ratings.where(received == year).write.mode("overwrite").parquet(delivered)
+        feed = table_stream(spark, join_path(arrivals, "*.parquet"), "ratings")
+        timed = feed.where(F.col("ts").isNotNull()).select("movie_id", F.timestamp_seconds("ts").alias("event_time"))
+        counts = timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", window).alias("w"), "movie_id").agg(F.count(F.lit(1)).alias("n_rows"))
+        start = F.timestamp_add("SECOND", F.unix_seconds("w.start"), F.lit("1970-01-01").cast("timestamp_ntz"))
+        writer = counts.select(start.alias("window_start"), "movie_id", "n_rows").writeStream.outputMode("append").format("parquet").option("path", out)
+        run_to_end(writer, _checkpoint(run_dir, "closed_windows"))
+    return spark.read.schema(schema).parquet(out) if years else spark.createDataFrame([], schema)
+
+
 # ------------------------------------------------ current rating per pair
 
 CURRENT_SCHEMA = (
