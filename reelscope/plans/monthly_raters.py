@@ -31,7 +31,8 @@ def raters_by_month_range(summaries: DataFrame) -> DataFrame:
     however large the feed is.
     """
     months = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spread = summaries.withColumn("first_month", F.explode(F.collect_list("month").over(months)))
+    spread = summaries.withColumn("first_months", F.collect_list("month").over(months))
+    spread = spread.select("month", "n_rows", "raters", F.explode("first_months").alias("first_month"))
     growing = Window.partitionBy("first_month").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return spread.select(
         "first_month", F.col("month").alias("last_month"), F.sum("n_rows").over(growing).alias("n_rows"),
