@@ -23,20 +23,30 @@ def _normalize_tag_batch(tags: pd.Series) -> pd.Series:
     return out.where(out.str.len() > 0, None)
 
 
+# Spark repeats a deterministic function wherever its result is used, in a filter above it too.
+_normalize_tag_batch = _normalize_tag_batch.asNondeterministic()
+
 # What Python's str.strip() takes off both ends of ASCII text.
 _ASCII_SPACE = r"[\x09-\x0D\x1C-\x20]+"
 
 
+def is_ascii(text: Column | str) -> Column:
+    return F.octet_length(_col(text)) == F.char_length(_col(text))
+
+
+def normalize_ascii_tag(tag: Column | str) -> Column:
+    """`normalize_tag` for tags without a character beyond ASCII, which need no Python."""
+    return F.nullif(F.lower(F.regexp_replace(_col(tag), rf"^{_ASCII_SPACE}|{_ASCII_SPACE}\z", "")), F.lit(""))
+
+
 def normalize_tag(tag: Column | str) -> Column:
     """Canonical spelling of a tag, or NULL for a null or blank tag.
 
     'Slow Burn ', 'slow burn' and a decomposed-accent spelling all give the
-    same value. Only tags with a character beyond ASCII go to Python.
+    same value. Every row passes through Python; where that matters, send only
+    the tags that are not `is_ascii`.
     """
-    t = _col(tag)
-    is_ascii = F.octet_length(t) == F.char_length(t)
-    native = F.lower(F.regexp_replace(t, rf"^{_ASCII_SPACE}|{_ASCII_SPACE}\z", ""))
-    return F.when(is_ascii, F.nullif(native, F.lit(""))).otherwise(_normalize_tag_batch(F.when(~is_ascii, t)))
+    return _normalize_tag_batch(_col(tag))
 
 
 def genre_list(genres: Column | str) -> Column:

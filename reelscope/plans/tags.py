@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.calendar import utc_year
 from reelscope.functions.ratings import whole_stars
-from reelscope.functions.text import genre_list, normalize_tag
+from reelscope.functions.text import genre_list, is_ascii, normalize_ascii_tag, normalize_tag
 from reelscope.operators.movie_groups import mean_of, star_sums
 from reelscope.operators.ranking import asc_nulls_last, top_k
 
 
 def normalized_tags(tags: DataFrame) -> DataFrame:
-    """Tags rows with `tag` normalized; rows whose tag is null or blank are dropped."""
-    return tags.withColumn("tag", normalize_tag("tag")).where(F.col("tag").isNotNull())
+    """Tags rows with `tag` normalized; rows whose tag is null or blank are dropped.
+
+    Plain ASCII tags, nearly all of them, never leave Spark.
+    """
+    plain = tags.where(is_ascii("tag")).withColumn("tag", normalize_ascii_tag("tag"))
+    others = tags.where(~is_ascii("tag")).withColumn("tag", normalize_tag("tag"))
+    return plain.unionByName(others).where(F.col("tag").isNotNull())
 
 
 def normalized_tag_counts(tags: DataFrame) -> DataFrame:

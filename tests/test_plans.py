@@ -47,3 +47,10 @@ def test_ratings_are_scanned_once_and_aggregated_before_the_catalog(spark, sf000
     scans = [line for line in plan.splitlines() if line.startswith("Location:") and "ratings.parquet" in line]
     assert len(scans) == 1
     assert "partial_sum" in plan
+
+
+def test_only_tags_beyond_ascii_go_to_python_and_only_once(spark, sf0001):
+    plan = _plan(jobs.normalized_tag_counts(spark, sf0001))
+    assert plan.count("ArrowEvalPython") == 1
+    below = plan[plan.index("ArrowEvalPython") :]
+    assert "octet_length" in below and "char_length" in below
