@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelscope.plans import activity, approximate, bursts, catalog, clean_star, cube, demographics, history, models, monthly_raters, quality, rankings, reports, tags, taste_rules
+from reelscope.plans import activity, approximate, bursts, catalog, clean_star, cube, demographics, gender_gap, history, holdout, models, monthly_raters, quality, rankings, reports, tags, taste_clusters, taste_rules
 from reelscope.functions import scalars
 from reelscope.functions.calendar import in_utc_year, utc_date, utc_month, utc_year
 from reelscope.operators import ranking, segments, star
@@ -155,6 +155,10 @@ def movies_liked_together(spark: SparkSession, tables_dir: str, min_share: str =
     return taste_rules.movies_liked_together(T.ratings(spark, tables_dir), min_share)
 
 
+def gender_rating_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return gender_gap.gender_rating_gap(T.ratings(spark, tables_dir), T.users(spark, tables_dir))
+
+
 def tag_rating_in_force(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tags.tag_rating_in_force(T.tags(spark, tables_dir), T.ratings(spark, tables_dir))
 
@@ -392,6 +396,12 @@ def streaming_windowed_counts_watermark_final(spark: SparkSession, tables_dir: s
     return streams.streaming_windowed_counts_by_increment(spark, T.ratings(spark, tables_dir), run)
 
 
+def streaming_tags_while_rating(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Tags next to their author's ratings within an hour, both feeds arriving year by year."""
+    run = run_dir or new_run_dir(spark, "streaming_tags_while_rating")
+    return streams.streaming_tags_while_rating(spark, T.tags(spark, tables_dir), T.ratings(spark, tables_dir), run)
+
+
 def streaming_latest_rating_upsert(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     run = run_dir or new_run_dir(spark, "streaming_latest_rating_upsert")
     return streams.streaming_latest_rating_upsert(spark, T.feed_path(tables_dir, "ratings"), run)
@@ -661,3 +671,16 @@ def user_top_k_recommendations(spark: SparkSession, tables_dir: str, k: int = 10
 
 def movie_taste_clusters(spark: SparkSession, tables_dir: str, n_clusters: int = 8) -> DataFrame:
     return models.movie_taste_clusters(T.ratings(spark, tables_dir), T.movies(spark, tables_dir), n_clusters)
+
+
+def movie_taste_clusters_profile(spark: SparkSession, tables_dir: str, n_clusters: int = 8) -> DataFrame:
+    return taste_clusters.movie_taste_clusters_profile(T.ratings(spark, tables_dir), T.movies(spark, tables_dir), n_clusters)
+
+
+def recommendation_holdout_quality(spark: SparkSession, tables_dir: str, out_dir: str | None = None, split_year: int = 2008) -> DataFrame:
+    """Write the precision of every rater's recommendations and, in a table beside it, the means over all raters."""
+    out = out_dir or new_run_dir(spark, "recommendation_holdout_quality")
+    found = holdout.recommendation_holdout_quality(T.ratings(spark, tables_dir), split_year)
+    quality = read_back(spark, write_table(found, join_path(out, "raters")), found.schema)
+    write_table(holdout.mean_precision(quality), join_path(out, "mean_precision"))
+    return quality

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope import schemas
-from reelscope.functions.calendar import epoch_micros_ntz, utc_date
+from reelscope.functions.calendar import epoch_micros_ntz, utc_date, utc_year
 from reelscope.functions.ratings import whole_stars
 from reelscope.functions.text import normalize_tag
 from reelscope.operators.movie_groups import attach_catalog, mean_of
@@ -136,6 +136,70 @@ def streaming_windowed_counts_by_increment(
     return spark.read.schema(schema).parquet(out) if years else spark.createDataFrame([], schema)
 
 
+# ------------------------------------------------- tags given while rating
+
+
+def streaming_tags_while_rating(spark: SparkSession, tags: DataFrame, ratings: DataFrame, run_dir: str, seconds: int = 3600) -> DataFrame:
+    """Every different tag with the number of its author's ratings at most `seconds` before or after it.
+
+    Both feeds arrive one calendar year at a time: tags by the year in which they
+    were given, ratings by that in which they were received. Ratings received more
+    than a day after they were made are too late and ignored, as are rows without
+    a time. The watermark trails the slower feed by that day. Once it has passed
+    the last moment at which a rating could still match, a tag is written, with 0
+    if there was none, and forgotten with all ratings that no coming tag can match.
+    A last increment closes both feeds with a row of a time that is too late to match
+    any other, so that the newest tags are written too; that row itself never is.
+
+    A run that was stopped goes on in the same `run_dir`: years that have been
+    delivered are not delivered again, and the checkpoint knows which were joined.
+    """
+    arrivals, out = sink_path(run_dir, "arrivals"), sink_path(run_dir, "tags_while_rating")
+    timed = {"tags": tags.where(F.col("ts").isNotNull()), "ratings": ratings.where(F.col("ts").isNotNull())}
+    on_time = epoch_micros_ntz("received_at") - F.col("ts") * F.lit(1_000_000) <= F.lit(LATE_AFTER_MICROS)
+    timed["ratings"] = timed["ratings"].where(on_time)
+    arrived = {"tags": utc_year("ts"), "ratings": F.year("received_at")}
+    found = timed["tags"].select(arrived["tags"].alias("year"), "ts").unionByName(timed["ratings"].select(arrived["ratings"].alias("year"), "ts"))
+    newest = {row["year"]: row["ts"] for row in found.groupBy("year").agg(F.max("ts").alias("ts")).collect()}
+    columns = {"user_id": "bigint", "movie_id": "bigint", "tag": "string", "ts": "bigint", "n_ratings": "bigint", "rated_movie": "boolean"}
+    schema = _schema(spark, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    if not newest:
+        return spark.createDataFrame([], schema)
+
+    def deliver(name: str, rows: DataFrame, increment: str) -> None:
+        path = join_path(arrivals, name, f"{increment}.parquet")
+        if not path_exists(spark, join_path(path, "_SUCCESS")):
+            rows.write.mode("overwrite").parquet(path)
+
+    def join_arrivals() -> None:
+        streams = {}
+        for name in timed:
+            rows = table_stream(spark, join_path(arrivals, name, "*.parquet"), name)
+            streams[name] = rows.withColumn("at", F.timestamp_seconds("ts")).withWatermark("at", "1 day")
+        given = streams["tags"].dropDuplicates(["user_id", "movie_id", "tag", "ts", "at"]).alias("t")
+        rated = streams["ratings"].select("user_id", "movie_id", "at").alias("r")
+        reach = F.expr(f"interval {seconds} seconds")
+        near = (F.col("t.user_id") == F.col("r.user_id")) & F.col("r.at").between(F.col("t.at") - reach, F.col("t.at") + reach)
+        joined = given.join(rated, near, "left").select(
+            "t.*", F.col("r.at").isNotNull().cast("int").alias("rated"), F.coalesce(F.col("r.movie_id") == F.col("t.movie_id"), F.lit(False)).alias("same")
+        )
+        counts = joined.groupBy("user_id", "movie_id", "tag", "ts", "at").agg(F.sum("rated").alias("n_ratings"), F.max("same").alias("rated_movie"))
+        writer = counts.select(*columns).writeStream.outputMode("append").format("parquet").option("path", out)
+        run_to_end(writer, _checkpoint(run_dir, "tags_while_rating"))
+
+    for year in sorted(newest):
+        for name, rows in timed.items():
+            deliver(name, rows.where(arrived[name] == year), str(year))
+        join_arrivals()
+    end = max(newest.values()) + 2 * 86_400 + 2 * seconds
+    closing = {"user_id": F.lit(0), "ts": F.lit(end)}
+    for name in timed:
+        row = [closing.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schemas.TABLES[name]]
+        deliver(name, spark.range(1).select(*row), "end")
+    join_arrivals()
+    return spark.read.schema(schema).parquet(out)
+
+
 # ------------------------------------------------ current rating per pair
 
 CURRENT_SCHEMA = (
