@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from reelscope import jobs
 from reelscope.plans import reference_sql
@@ -163,3 +164,20 @@ def test_an_unreadable_stored_file_fails_the_upsert_instead_of_dropping_rows(spa
         f.write(sums)
     merge(update, 1)
     assert {r["k"] for r in read_version(spark, path, update.schema).collect()} == {1, 2, 3}
+
+
+def test_tags_while_rating_at_the_edges_and_after_a_stop(spark):
+    # Made-up feeds around the turn of a year: ratings an hour away, a second farther, repeated, late and too late.
+    new_year = 1_104_537_600  # 2005-01-01
+    tags = [(1, 7, "calm", new_year - 10), (1, 7, "calm", new_year - 10), (1, 8, None, new_year + 5), (2, 7, "odd", new_year), (3, 7, "", None)]
+    ratings = [(1, 7, 3590, 60), (1, 9, 3591, 60), (1, 9, -3610, 60), (1, 9, -3611, 60), (1, 9, -5, 86_400), (1, 9, -5, 86_400), (1, 8, -5, 86_401)]
+    tag_rows = spark.createDataFrame(tags, "user_id long, movie_id long, tag string, ts long")
+    rating_rows = spark.createDataFrame([(u, m, "4", new_year + at, delay) for u, m, at, delay in ratings], "user_id long, movie_id long, rating string, ts long, delay long")
+    received = F.timestamp_add("SECOND", F.col("ts") + F.col("delay"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    rating_rows = rating_rows.withColumn("received_at", received).drop("delay")
+    expected = {(1, 7, "calm", new_year - 10): (4, True), (1, 8, None, new_year + 5): (4, False), (2, 7, "odd", new_year): (0, False)}
+    run_dir = tempfile.mkdtemp(prefix="reelscope-run-")
+    for _ in range(2):  # going on in the same folder adds nothing
+        found = streams.streaming_tags_while_rating(spark, tag_rows, rating_rows, run_dir).collect()
+        assert len(found) == 3 and {tuple(r)[:4]: tuple(r)[4:] for r in found} == expected
+    assert streams.streaming_tags_while_rating(spark, tag_rows.limit(0), rating_rows.limit(0), run_dir + "-none").count() == 0
