@@ -126,7 +126,9 @@ def write_archives(
         F.col(id_col).alias("id"), F.col(uri_col).alias("uri"),
         F.coalesce(F.encode(F.col(payload_col), "utf-8"), F.lit(b"")).alias("payload"),
     ).withColumn("digest", F.unhex(F.sha1("payload")))
-    first = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"))
+    # Only payloads that occur again, written first: most often few enough to go to the pages, and else Spark can split a very common one.
+    first = rows.where(F.octet_length("payload") >= min_revisit_bytes).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+    first = stored(first.where("copies > 1").select("digest", "first"), "repeated-payloads")
     later = F.when(F.col("first").isNotNull() & (F.col("id").isNull() | (F.col("id") > F.col("first"))), F.col("first"))
     rows = rows.join(first, "digest", "left").select("id", "uri", "payload", later.alias("refers_to"))
 
