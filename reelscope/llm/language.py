@@ -12,7 +12,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql.functions import pandas_udf
 
 FEATURES = 4096
@@ -119,14 +119,18 @@ class LanguageModel:
         return language, sure * surer
 
 
-def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", *, texts_per_language: int = 500) -> LanguageModel:
-    """Learn from a sample of about `texts_per_language` labelled texts of each language, drawn by a hash of the text.
+def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", *, texts_per_language: int = 500, texts_in_all: int = 20_000) -> LanguageModel:
+    """Learn from a random sample of about `texts_per_language` labelled texts of each language.
 
+    Copies of a text are drawn one by one, so a language that consists of few texts
+    is learned too. With so many languages that the sample would pass `texts_in_all`
+    (16 KB each on the driver), each has an equal part of that.
     Rows with a null label are left out; without any labelled text the model calls every text undetermined.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("lang is not null and text is not null")
     counts = labelled.groupBy("lang").count()
-    draw = F.pmod(F.xxhash64("text", F.lit(8)), F.lit(1_000_000)) / 1_000_000
+    wanted = F.least(F.lit(texts_per_language), F.lit(texts_in_all) / F.count("*").over(Window.partitionBy()))
+    counts = counts.select("lang", (wanted / F.col("count")).alias("share"))
 
     @pandas_udf("binary")
     def profiles(texts: pd.Series) -> pd.Series:
@@ -134,8 +138,9 @@ def fit_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
         return found.map(np.ndarray.tobytes, na_action="ignore")
 
     sample = (
-        labelled.join(F.broadcast(counts), "lang")
-        .where(draw < F.lit(texts_per_language) / F.col("count"))
+        labelled.withColumn("draw", F.rand(8))
+        .join(F.broadcast(counts), "lang")
+        .where("draw < share")
         .select("lang", profiles("text").alias("profile"))
         .toPandas()
         .dropna()  # not in Spark, which would then profile every text before it draws the sample

@@ -49,3 +49,11 @@ def test_accuracy_on_documents_never_learned_from(spark, sf001):
     model = fit_languages(docs.where(~held_out(F.col("doc_id"))))
     right = identify_language(docs.where(held_out(F.col("doc_id"))), model).agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")))
     assert right.first()[0] > 0.98
+
+
+def test_languages_of_one_text_and_many_languages_are_learned(spark):
+    rows = [(WORDS["en"], "en")] * 3000 + [(WORDS["fr"], "fr")] * 3000 + [(WORDS["de"] + f" {i}", "de") for i in range(3000)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    for limits in ({"texts_per_language": 30}, {"texts_in_all": 90}):
+        found = fit_languages(table, **limits)
+        assert [found.predict(WORDS[lang])[0] for lang in ("en", "fr", "de")] == ["en", "fr", "de"]
