@@ -24,7 +24,6 @@ from pyspark.sql.functions import pandas_udf
 
 from reelscope.llm.tables import stored
 
-MAX_WORDS = 50_000
 WORDS_AT_ONCE = 200_000
 WORDS_KEPT = 500_000
 _WORD = re.compile(r"[^\W\d_]+")
@@ -137,7 +136,8 @@ def fit_toxicity(labelled: DataFrame, *, prior_share: float = 0.02, min_z: float
     A word counts once for each document that has it; the prior weighs as much as
     the share `prior_share` of the whole corpus.
     The model keeps the words whose counts differ by `min_z` standard errors or more
-    (signed root of the likelihood ratio), the `MAX_WORDS` surest at most; all others share one score.
+    (signed root of the likelihood ratio); all others share one score. Such a word
+    is in several documents at least, so a sample of labelled texts bounds the model.
     Without labels of both kinds every text scores near 0.
     """
     counts = stored(_word_counts(labelled), "word-counts")
@@ -157,9 +157,8 @@ def fit_toxicity(labelled: DataFrame, *, prior_share: float = 0.02, min_z: float
     surest = (
         counts.select("word", "toxic", "clean", odds.alias("odds"), F.sqrt(2 * ratio).alias("z"))
         .where(F.col("z") >= min_z)
-        .orderBy(F.desc("z"), "word")
-        .limit(MAX_WORDS)
         .toPandas()
+        .sort_values(["z", "word"], ascending=[False, True])
     )
     other_toxic, other_clean = toxic - surest["toxic"].sum() + 1, clean - surest["clean"].sum() + 1
     rest = min(-1e-3, log(other_toxic / (toxic + 1)) - log(other_clean / (clean + 1)))

@@ -158,3 +158,12 @@ def test_toxic_documents_that_were_never_learned_from_are_found(spark, sf001):
     assert found[found["toxic"] == 0]["hit"].mean() < 0.01
     odd = spark.createDataFrame([(None, 1), ("", 2), ("1 2 3", 3)], "text string, toxicity int")
     assert all(0 <= r["toxicity"] < 0.3 and not r["toxic_passages"] for r in score_toxicity(odd, model).collect())
+
+
+def test_every_word_that_tells_toxic_from_clean_counts(spark):
+    # Made-up words: six letters each, all of them in every toxic text only.
+    letters = "abcdefghij"
+    made_up = " ".join("".join(letters[int(d)] for d in f"{i:06d}") for i in range(0, 1_000_000, 17))
+    rows = [(made_up, 1)] * 30 + [("plain words without any harm", 0)] * 30
+    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int").repartition(4))
+    assert set(made_up.split()) <= model.scores.keys()
