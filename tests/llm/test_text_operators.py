@@ -161,9 +161,8 @@ def test_toxic_documents_that_were_never_learned_from_are_found(spark, sf001):
 
 
 def test_every_word_that_tells_toxic_from_clean_counts(spark):
-    # Made-up words: six letters each, all of them in every toxic text only.
-    letters = "abcdefghij"
-    made_up = " ".join("".join(letters[int(d)] for d in f"{i:06d}") for i in range(0, 1_000_000, 17))
-    rows = [(made_up, 1)] * 30 + [("plain words without any harm", 0)] * 30
-    model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int").repartition(4))
-    assert set(made_up.split()) <= model.scores.keys()
+    # Made-up words of six letters, some in every toxic text only and as many in every clean one.
+    toxic, clean = (["".join(letters[int(d)] for d in f"{i:06d}") for i in range(0, 1_000_000, 34)] for letters in ("abcdefghij", "klmnopqrst"))
+    table = spark.createDataFrame([(" ".join(toxic), 1), (" ".join(clean), 0)] * 30, "text string, toxic int")
+    model = fit_toxicity(table.repartition(4))
+    assert {*toxic, *clean} <= model.scores.keys() and len(toxic + clean) > 50_000
