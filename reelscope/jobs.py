@@ -495,14 +495,15 @@ def five_question_report(
     age: int = 25,
     season: str = "winter",
     fmt: str = "parquet",
+    movies_encoding: str = delimited.LATIN1,
 ) -> DataFrame:
     """Answer the five standard questions, write each answer as its own table, return them all.
 
-    `fmt="dat"` reads movies.dat, ratings.dat and users.dat instead of Parquet tables.
+    `fmt="dat"` reads movies.dat (in `movies_encoding`), ratings.dat and users.dat instead of Parquet tables.
     """
     out = out_dir or new_run_dir(spark, "five_question_report")
     cached: list = []
-    movies, ratings, users = (delimited.report_table(spark, tables_dir, name, fmt) for name in ("movies", "ratings", "users"))
+    movies, ratings, users = (delimited.report_table(spark, tables_dir, name, fmt, movies_encoding) for name in ("movies", "ratings", "users"))
     answers = reports.five_question_answers(movies, ratings, users, k, year, age, season, cached)
     return _write_answers(spark, {q: answers[q] for q in FIVE_QUESTIONS}, out, reports.REPORT_COLUMNS, cached)
 
