@@ -210,16 +210,14 @@ CURRENT_SCHEMA = (
 def streaming_latest_rating_upsert(
     spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Upsert the ratings stream into a current-ratings table keyed by (user_id, movie_id).
-
-    The newest event per pair (greatest ts, NULL losing; then received_at;
-    then rating text) and the pair's row count are kept in the streaming
-    state. Each micro-batch emits the pairs it changed with their complete
-    current values, and those replace the pairs' rows in the target table,
-    so an older late row never replaces a newer one and a replayed
-    micro-batch changes nothing.
+    """Merge the ratings stream into a current-ratings table keyed by (user_id, movie_id).
+
+    The newest event per pair wins (greatest ts, NULL losing; then received_at;
+    then rating text), and n_versions counts the pair's rows. Each micro-batch is
+    merged with the version of the table before it, so an older late row never
+    replaces a newer one and a replayed micro-batch changes nothing. The table is
+    all that has to be remembered.
     """
-    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
     order = F.struct(
         F.col("ts").isNotNull().alias("has_ts"),
         F.col("ts").alias("ts"),
@@ -227,23 +225,22 @@ def streaming_latest_rating_upsert(
         F.col("rating").isNotNull().alias("has_rating"),
         F.col("rating").alias("rating"),
     )
-    current = (
-        ratings.groupBy("user_id", "movie_id")
-        .agg(F.max(order).alias("w"), F.count(F.lit(1)).alias("n_versions"))
-        .select(
-            "user_id",
-            "movie_id",
-            F.col("w.rating").alias("rating"),
-            whole_stars(F.col("w.rating")).alias("stars"),
-            F.col("w.ts").alias("ts"),
-            F.col("w.received_at").alias("received_at"),
-            "n_versions",
+    out, schema = sink_path(run_dir, "current_ratings"), _schema(spark, CURRENT_SCHEMA)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumn("n_versions", F.lit(1).cast("long"))
+        previous = read_version(batch.sparkSession, out, schema, before=batch_id)
+        if previous is not None:
+            rows = rows.unionByName(previous.drop("stars"))
+        newest = rows.groupBy("user_id", "movie_id").agg(F.max(order).alias("w"), F.sum("n_versions").alias("n_versions"))
+        current = newest.select(
+            "user_id", "movie_id", "w.rating", whole_stars(F.col("w.rating")).alias("stars"), "w.ts", "w.received_at", "n_versions"
         )
-    )
-    out = sink_path(run_dir, "current_ratings")
-    writer = current.writeStream.outputMode("update").foreachBatch(upsert_by_key(out, ["user_id", "movie_id"]))
-    run_to_end(writer, _checkpoint(run_dir, "current_ratings"))
-    return _latest(spark, out, _schema(spark, CURRENT_SCHEMA))
+        write_version(current, out, batch_id)
+
+    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
+    run_to_end(ratings.writeStream.foreachBatch(merge), _checkpoint(run_dir, "current_ratings"))
+    return _latest(spark, out, schema)
 
 
 # ------------------------------------------------------------ dedup ingest
