@@ -249,16 +249,26 @@ def streaming_latest_rating_upsert(
 def streaming_dedup_ingest(spark: SparkSession, source_dir: str, run_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append each distinct ratings row to a table once, dropping exact repeats however late.
 
-    Every row seen is remembered in the streaming state (no watermark, so
-    no repeat is ever too late to be recognised); the file sink appends
-    new distinct rows exactly once.
+    Each micro-batch appends those of its distinct rows that the table doesn't
+    hold yet, so no repeat is ever too late to be recognised. It writes them into
+    its own batch folder, which a replayed batch overwrites.
     """
-    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
-    distinct_rows = ratings.dropDuplicates(RATING_COLUMNS)
     out = sink_path(run_dir, "ratings_deduplicated")
-    writer = distinct_rows.writeStream.outputMode("append").format("parquet").option("path", out)
-    run_to_end(writer, _checkpoint(run_dir, "ratings_deduplicated"))
-    return spark.read.schema(schemas.RATINGS).parquet(out)
+    with_batch = T.StructType([*schemas.RATINGS.fields, T.StructField("_batch", T.LongType())])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        new = batch.select(*RATING_COLUMNS).distinct()
+        if path_exists(batch.sparkSession, out):
+            held = batch.sparkSession.read.schema(with_batch).parquet(out).where(F.col("_batch") < batch_id).alias("held")
+            new = new.alias("new").join(held, [F.col(f"new.{c}").eqNullSafe(F.col(f"held.{c}")) for c in RATING_COLUMNS], "left_anti")
+        numbered = new.withColumn("_batch", F.lit(batch_id).cast("long"))
+        numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(out)
+
+    ratings = table_stream(spark, source_dir, "ratings", max_files_per_trigger)
+    run_to_end(ratings.writeStream.foreachBatch(append), _checkpoint(run_dir, "ratings_deduplicated"))
+    if not path_exists(spark, out):
+        return spark.createDataFrame([], schemas.RATINGS)
+    return spark.read.schema(with_batch).parquet(out).drop("_batch")
 
 
 # ------------------------------------------------ demographic activity
