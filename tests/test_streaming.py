@@ -12,7 +12,7 @@ from reelscope import jobs
 from reelscope.plans import reference_sql
 from reelscope.sources import tables as T
 from reelscope.streaming import jobs as streams
-from reelscope.streaming.feeds import read_version, upsert_by_key
+from reelscope.streaming.feeds import read_version, state_on_disk, upsert_by_key
 from tests.compare import assert_same_rows
 
 PARTS = 4
@@ -61,6 +61,22 @@ def test_dedup_ingest_after_restart(spark, feed, odd_dir):
     assert_same_rows(out, reference_sql("streaming_dedup_ingest"), odd_dir)
 
 
+def test_merging_streams_remember_nothing_but_their_tables(spark, odd_dir):
+    for job in (jobs.streaming_latest_rating_upsert, jobs.streaming_dedup_ingest):
+        run = tempfile.mkdtemp(prefix="reelscope-run-")
+        job(spark, odd_dir, run)
+        (checkpoint,) = os.listdir(os.path.join(run, "_checkpoints"))
+        assert "state" not in os.listdir(os.path.join(run, "_checkpoints", checkpoint))
+
+
+def test_state_lies_on_disk_and_settings_come_back(spark):
+    names = ("spark.sql.streaming.stateStore.providerClass", "spark.sql.shuffle.partitions")
+    before = [spark.conf.get(name, None) for name in names]
+    with state_on_disk(spark):
+        assert "RocksDB" in spark.conf.get(names[0])
+    assert [spark.conf.get(name, None) for name in names] == before
+
+
 def test_late_row_routing_after_restart(spark, feed, odd_dir):
     out = _two_step(feed, "ratings", "routing", lambda src, run: streams.streaming_late_row_routing(spark, src, run, 1))
     assert_same_rows(out, reference_sql("streaming_late_row_routing"), odd_dir)
