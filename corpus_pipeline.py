@@ -15,7 +15,7 @@ from reelscope.llm.mixing import mix_sources
 from reelscope.llm.packing import pack_documents
 from reelscope.llm.repeats import cut_at_characters, remove_repeats
 from reelscope.llm.simhash import drop_near_duplicates
-from reelscope.llm.tables import held_out, read_parquet, stored
+from reelscope.llm.tables import held_out, read_parquet, stored, stored_positions
 
 
 def send_texts_in_small_batches(spark: SparkSession) -> None:
@@ -61,9 +61,14 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into sequences of 4,096 tokens, which mix the sources like the documents."""
+    """Tokenize the documents and pack them into sequences of 4,096 tokens, in the order in which they are stored.
+
+    Documents that don't come straight from files have no order; their sources are mixed here.
+    """
     send_texts_in_small_batches(spark)
-    return pack_documents(docs, word_tokenizer(), source_col="source")
+    if not docs.inputFiles():
+        return pack_documents(docs, word_tokenizer(), source_col="source")
+    return pack_documents(stored_positions(docs, "_position"), word_tokenizer(), position_col="_position")
 
 
 STAGES = [

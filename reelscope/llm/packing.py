@@ -10,8 +10,8 @@ use of which pattern it fills, so the assignment is a join and never gathers
 the pieces in one place. The driver sees the histogram and the patterns only.
 
 Patterns alone would bring all long pieces together, whatever their source. With
-a source column the pieces of a size are therefore ranked in the order of the
-mixed stream, and the sequences are numbered by the earliest piece they hold.
+a position or source column the pieces of a size are therefore ranked in the order
+of the (mixed) stream, and the sequences are numbered by the earliest piece they hold.
 """
 
 from __future__ import annotations
@@ -32,7 +32,7 @@ from reelscope.llm.tokens import word_tokenizer
 CHARS_AT_ONCE = 4_000_000
 UNITS = 512
 POSITIONS_AT_ONCE = 100_000
-_PIECES = "id long, source string, doc long, start long, doc_tokens long, length int, size int, task int, place int, token_ids binary"
+_PIECES = "id long, source string, position long, doc long, start long, doc_tokens long, length int, size int, task int, place int, token_ids binary"
 
 
 def piece_sizes(capacity: int) -> np.ndarray:
@@ -151,13 +151,17 @@ def _slots(sizes: np.ndarray, packed: list[tuple[np.ndarray, int]]) -> list[tupl
     return rows
 
 
-def _in_mixed_order(pieces: DataFrame) -> DataFrame:
-    """Pieces without their tokens, ranked within each size (run, turn) by their document's place in the mixed stream."""
+def _with_mixed_positions(pieces: DataFrame) -> DataFrame:
+    """Replace each piece's position by its document's place in a stream that mixes the sources."""
     mixed = mix_sources(pieces.where("start = 0").select("doc", "id", "source"), "id", position_col="position")
+    return pieces.drop("position").join(mixed.select("doc", "position"), "doc")
+
+
+def _in_order(pieces: DataFrame) -> DataFrame:
+    """Pieces without their tokens, ranked within each size (run, turn) by their document's position."""
     order = Window.partitionBy("size", "run").orderBy("position", "start")
     return (
-        pieces.select("doc", "start", "size", "task", "place", "length")
-        .join(mixed.select("doc", "position"), "doc")
+        pieces.select("position", "doc", "start", "size", "task", "place", "length")
         .withColumn("run", F.floor(F.col("position") / POSITIONS_AT_ONCE))
         .withColumn("turn", F.row_number().over(order) - 1)
         .drop("doc")
@@ -183,6 +187,7 @@ def pack_documents(
     text_col: str = "text",
     *,
     source_col: str | None = None,
+    position_col: str | None = None,
     capacity: int = 4096,
     end_id: int = 2,
 ) -> DataFrame:
@@ -194,9 +199,12 @@ def pack_documents(
     gapless from 0. Null and empty texts are documents of one token. Repeated
     rows and null ids are packed like any others, an empty table gives an empty
     result, and other columns are left out. `capacity` is a multiple of 512.
-    With `source_col`, sequences in the order of sequence_id mix the sources as
-    `mix_sources` does; otherwise their order means nothing.
+    With `position_col` (different whole numbers from 0), the sequences follow the
+    documents in that order. With `source_col`, they mix the sources as
+    `mix_sources` does. Otherwise the order of sequence_id means nothing.
     """
+    if source_col and position_col:
+        raise ValueError("sequences follow either positions or a mix of sources")
     if capacity % UNITS:
         raise ValueError(f"capacity must be a multiple of {UNITS}")
     spark = docs.sparkSession
@@ -211,25 +219,29 @@ def pack_documents(
             texts = batch["text"].fillna("")
             for _, part in texts.groupby(texts.str.len().cumsum() // CHARS_AT_ONCE):
                 rows = []
-                for key, source, ids in zip(batch["id"][part.index], batch["source"][part.index], tokenizer.encode(part.tolist())):
+                for key, source, position, ids in zip(*(batch[c][part.index] for c in ("id", "source", "position")), tokenizer.encode(part.tolist())):
                     ids += end
                     total = len(ids) // 4
                     for start in range(0, total, capacity):
                         piece = ids[4 * start : 4 * (start + capacity)]
                         size = int(sizes[np.searchsorted(sizes * unit, len(piece) // 4)])
-                        rows.append((key, source, doc, start, total, len(piece) // 4, size, task, places[size], piece))
+                        rows.append((key, source, position, doc, start, total, len(piece) // 4, size, task, places[size], piece))
                         places[size] += 1
                     doc += 1
-                out = pd.DataFrame(rows, columns=["id", "source", "doc", "start", "doc_tokens", "length", "size", "task", "place", "token_ids"])
+                out = pd.DataFrame(rows, columns=["id", "source", "position", "doc", "start", "doc_tokens", "length", "size", "task", "place", "token_ids"])
                 yield out.astype({"id": "Int64"})
 
     source = F.lit(None) if source_col is None else F.col(source_col)
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), source.cast("string").alias("source"), F.col(text_col).alias("text"))
+    position = F.lit(0) if position_col is None else F.col(position_col)
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("id"), source.cast("string").alias("source"), position.cast("long").alias("position"), F.col(text_col).alias("text")
+    )
     pieces = stored(texts.mapInPandas(cut, _PIECES), "pieces")
-    if source_col is None:
+    ordered = source_col is not None or position_col is not None
+    if not ordered:
         ranked = pieces.select("size", "task", "place", "length", F.col("task").alias("run"), F.col("place").alias("turn"))
     else:
-        ranked = stored(_in_mixed_order(pieces), "ranked-pieces")
+        ranked = stored(_in_order(pieces if source_col is None else _with_mixed_positions(pieces)), "ranked-pieces")
     ranks = stored(ranked.groupBy("size", "run").agg(F.count("*").alias("pieces")), "piece-sizes")
     histogram = {r["size"]: r["n"] for r in ranks.groupBy("size").agg(F.sum("pieces").alias("n")).collect()}
     used = np.array(sorted(histogram), int)
@@ -242,7 +254,7 @@ def pack_documents(
     uses = ranks.join(F.broadcast(slots), "size").where("before < end_rank and before + pieces > first_rank")
     uses = uses.drop("pieces")
     rank = F.col("before") + F.col("turn") - F.col("first_rank")
-    order = [] if source_col is None else ["position", "start"]
+    order = ["position", "start"] if ordered else []
     placed = (
         ranked.join(uses, ["size", "run"])
         .where("before + turn >= first_rank and before + turn < end_rank")
@@ -254,7 +266,7 @@ def pack_documents(
     )
     inside = Window.partitionBy("sequence_id").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     placed = placed.withColumn("offset", F.coalesce(F.sum("length").over(inside), F.lit(0))).drop("length", "slot")
-    if source_col is not None:
+    if ordered:
         placed = _number_by_first(stored(placed, "placed-pieces"))
     return pieces.join(placed, ["size", "task", "place"]).select(
         F.col("id").alias(id_col), "start", F.col("length").cast("long").alias("length"), "doc_tokens", "token_ids", "sequence_id", "offset"

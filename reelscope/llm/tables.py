@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from reelscope.workspace import join_path, new_run_dir
 
@@ -42,3 +42,11 @@ def stored_meanwhile(df: DataFrame, job: str) -> Iterator[DataFrame]:
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that models never learn from (null ids included)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(True))
+
+
+def stored_positions(rows: DataFrame, position_col: str) -> DataFrame:
+    """Add each row's place, from 0, in the files that `rows` is read from, one file after another by name."""
+    found = rows.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = found.groupBy("_file").count().select("_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    return found.join(F.broadcast(starts), "_file").select(*rows.columns, (F.col("_before") + F.col("_row")).alias(position_col))

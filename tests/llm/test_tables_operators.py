@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -128,6 +129,17 @@ def test_sequences_follow_the_mix_of_sources(spark):
     assert found.groupby("doc_id")["length"].sum().eq(found.groupby("doc_id")["doc_tokens"].first()).all()
 
 
+def test_sequences_follow_the_stored_order(spark, tmp_path):
+    # The stage before decides: here, documents stored backwards and in several files.
+    rows = [(i, "a" if i % 3 else "b", "many words here " * 2500) for i in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    table.repartitionByRange(4, F.desc("doc_id")).sortWithinPartitions(F.desc("doc_id")).write.parquet(str(tmp_path / "docs"))
+    found = corpus_pipeline.pack(spark, spark.read.parquet(str(tmp_path / "docs")), "").toPandas()
+    full = found[found["length"] == 4096].sort_values("sequence_id")
+    order = list(zip(-full["doc_id"], full["start"]))
+    assert len(order) >= 60 and order == sorted(order)
+
+
 def test_documents_without_language_labels_are_kept(spark):
     texts = ["Tea, please!", "été", "東京", "12 + 3", "", None]
     table = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, lang string")
