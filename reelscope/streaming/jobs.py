@@ -9,12 +9,14 @@ available has been processed. Calling a job again with the same
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelscope import schemas
-from reelscope.functions.calendar import epoch_micros_ntz, utc_date, utc_year
+from reelscope.functions.calendar import epoch_micros_ntz, utc_date, utc_year, year_bounds
 from reelscope.functions.ratings import whole_stars
 from reelscope.functions.text import normalize_tag
 from reelscope.operators.movie_groups import attach_catalog, mean_of
@@ -145,59 +147,88 @@ def streaming_tags_while_rating(spark: SparkSession, tags: DataFrame, ratings: D
     Both feeds arrive one calendar year at a time: tags by the year in which they
     were given, ratings by that in which they were received. Ratings received more
     than a day after they were made are too late and ignored, as are rows without
-    a time. The watermark trails the slower feed by that day. Once it has passed
-    the last moment at which a rating could still match, a tag is written, with 0
-    if there was none, and forgotten with all ratings that no coming tag can match.
-    A last increment closes both feeds with a row of a time that is too late to match
-    any other, so that the newest tags are written too; that row itself never is.
+    a time. So once a year has arrived, no rating still to come was made earlier than
+    a day before the year's end. Tags that such a rating can't reach are written,
+    with 0 if there was none. The others are stored for the next increment, with the
+    ratings that they or coming tags can match; everything older is forgotten.
+    A last increment closes both feeds, so that the newest tags are written too.
 
     A run that was stopped goes on in the same `run_dir`: years that have been
     delivered are not delivered again, and the checkpoint knows which were joined.
+    A repeated increment starts from what was stored before it and replaces its own rows.
     """
-    arrivals, out = sink_path(run_dir, "arrivals"), sink_path(run_dir, "tags_while_rating")
-    timed = {"tags": tags.where(F.col("ts").isNotNull()), "ratings": ratings.where(F.col("ts").isNotNull())}
+    arrivals, out, stored = (sink_path(run_dir, name) for name in ("arrivals", "tags_while_rating", "still_open"))
     on_time = epoch_micros_ntz("received_at") - F.col("ts") * F.lit(1_000_000) <= F.lit(LATE_AFTER_MICROS)
-    timed["ratings"] = timed["ratings"].where(on_time)
+    timed = {"tags": tags.where(F.col("ts").isNotNull()), "ratings": ratings.where(F.col("ts").isNotNull() & on_time)}
     arrived = {"tags": utc_year("ts"), "ratings": F.year("received_at")}
-    found = timed["tags"].select(arrived["tags"].alias("year"), "ts").unionByName(timed["ratings"].select(arrived["ratings"].alias("year"), "ts"))
-    newest = {row["year"]: row["ts"] for row in found.groupBy("year").agg(F.max("ts").alias("ts")).collect()}
-    columns = {"user_id": "bigint", "movie_id": "bigint", "tag": "string", "ts": "bigint", "n_ratings": "bigint", "rated_movie": "boolean"}
-    schema = _schema(spark, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
-    if not newest:
+    found = timed["tags"].select(arrived["tags"].alias("year")).unionByName(timed["ratings"].select(arrived["ratings"].alias("year")))
+    years = sorted(row["year"] for row in found.distinct().collect())
+    key = ["user_id", "movie_id", "tag", "ts"]
+    schema = _schema(spark, "user_id bigint, movie_id bigint, tag string, ts bigint, n_ratings bigint, rated_movie boolean")
+    open_schema = _schema(spark, "user_id bigint, movie_id bigint, tag string, ts bigint, is_tag boolean")
+    if not years:
         return spark.createDataFrame([], schema)
 
-    def deliver(name: str, rows: DataFrame, increment: str) -> None:
-        path = join_path(arrivals, name, f"{increment}.parquet")
-        if not path_exists(spark, join_path(path, "_SUCCESS")):
-            rows.write.mode("overwrite").parquet(path)
+    def delivered(name: str, increment: str) -> bool:
+        return path_exists(spark, join_path(arrivals, name, f"{increment}.parquet", "_SUCCESS"))
 
-    def join_arrivals() -> None:
-        streams = {}
-        for name in timed:
-            rows = table_stream(spark, join_path(arrivals, name, "*.parquet"), name)
-            streams[name] = rows.withColumn("at", F.timestamp_seconds("ts")).withWatermark("at", "1 day")
-        given = streams["tags"].dropDuplicates(["user_id", "movie_id", "tag", "ts", "at"]).alias("t")
-        rated = streams["ratings"].select("user_id", "movie_id", "at").alias("r")
-        reach = F.expr(f"interval {seconds} seconds")
-        near = (F.col("t.user_id") == F.col("r.user_id")) & F.col("r.at").between(F.col("t.at") - reach, F.col("t.at") + reach)
-        joined = given.join(rated, near, "left").select(
-            "t.*", F.col("r.at").isNotNull().cast("int").alias("rated"), F.coalesce(F.col("r.movie_id") == F.col("t.movie_id"), F.lit(False)).alias("same")
+    def deliver(name: str, rows: DataFrame, increment: str) -> None:
+        rows.write.mode("overwrite").parquet(join_path(arrivals, name, f"{increment}.parquet"))
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            match_rows(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def match_rows(batch: DataFrame, batch_id: int) -> None:
+        _, year_end = year_bounds(batch.agg(F.max("year")).first()[0])
+        settled_before = year_end - LATE_AFTER_MICROS // 1_000_000 - seconds
+        rows = batch.where(F.col("ts").isNotNull()).select(open_schema.names)
+        if batch_id:
+            rows = rows.unionByName(batch.sparkSession.read.schema(open_schema).parquet(join_path(stored, str(batch_id - 1))))
+        still_open = F.col("ts") >= F.when(F.col("is_tag"), settled_before).otherwise(settled_before - seconds)
+        rows.where(still_open).write.mode("overwrite").parquet(join_path(stored, str(batch_id)))
+
+        # Only ratings of the same stretch of time or of one beside it can be near enough.
+        stretch = F.floor(F.col("ts") / max(seconds, 1))
+        given = rows.where(F.col("is_tag") & (F.col("ts") < settled_before)).select(*key).distinct()
+        around = given.withColumn("stretch", F.explode(F.array(stretch - 1, stretch, stretch + 1))).alias("t")
+        rated = rows.where(~F.col("is_tag")).select("user_id", "movie_id", "ts", stretch.alias("stretch")).alias("r")
+        near = (F.col("t.user_id") == F.col("r.user_id")) & (F.col("t.stretch") == F.col("r.stretch")) & (F.abs(F.col("t.ts") - F.col("r.ts")) <= seconds)
+        matched = around.join(rated, near).groupBy(*[F.col(f"t.{c}") for c in key]).agg(
+            F.count(F.lit(1)).alias("n_ratings"), F.max(F.col("r.movie_id") == F.col("t.movie_id")).alias("rated_movie")
         )
-        counts = joined.groupBy("user_id", "movie_id", "tag", "ts", "at").agg(F.sum("rated").alias("n_ratings"), F.max("same").alias("rated_movie"))
-        writer = counts.select(*columns).writeStream.outputMode("append").format("parquet").option("path", out)
-        run_to_end(writer, _checkpoint(run_dir, "tags_while_rating"))
+        without = given.select(*key, F.lit(0).cast("long").alias("n_ratings"), F.lit(False).alias("rated_movie"))
+        counts = matched.unionByName(without).groupBy(*key).agg(F.sum("n_ratings").alias("n_ratings"), F.max("rated_movie").alias("rated_movie"))
+        numbered = counts.withColumn("_batch", F.lit(batch_id).cast("long"))
+        numbered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_batch").parquet(out)
 
-    for year in sorted(newest):
-        for name, rows in timed.items():
-            deliver(name, rows.where(arrived[name] == year), str(year))
+    def join_arrivals() -> None:
+        streams = {name: table_stream(spark, join_path(arrivals, name, "*.parquet"), name).withColumn("year", arrived[name]) for name in timed}
+        given = streams["tags"].select(*key, F.lit(True).alias("is_tag"), "year")
+        rated = streams["ratings"].select("user_id", "movie_id", F.lit(None).cast("string").alias("tag"), "ts", F.lit(False).alias("is_tag"), "year")
+        run_to_end(given.unionByName(rated).writeStream.foreachBatch(match), _checkpoint(run_dir, "tags_while_rating"))
+
+    # Both feeds are sorted into years once, instead of being searched for every year.
+    new_years = [year for year in years if not all(delivered(name, str(year)) for name in timed)]
+    by_year = join_path(run_dir, "by_year", uuid.uuid4().hex)
+    for name, rows in timed.items():
+        if new_years:
+            rows.withColumn("year", arrived[name]).where(F.col("year").isin(new_years)).write.partitionBy("year").parquet(join_path(by_year, name))
+    for year in years:
+        for name in [name for name in timed if not delivered(name, str(year))]:
+            with_year = T.StructType([*schemas.TABLES[name].fields, T.StructField("year", T.IntegerType())])
+            deliver(name, spark.read.schema(with_year).parquet(join_path(by_year, name)).where(F.col("year") == year).drop("year"), str(year))
         join_arrivals()
-    end = max(newest.values()) + 2 * 86_400 + 2 * seconds
-    closing = {"user_id": F.lit(0), "ts": F.lit(end)}
-    for name in timed:
-        row = [closing.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schemas.TABLES[name]]
-        deliver(name, spark.range(1).select(*row), "end")
+    # A row without a time matches nothing; its arrival two years on tells that no other row will come.
+    closing = {"user_id": F.lit(0), "received_at": F.make_timestamp_ntz(F.lit(years[-1] + 2), *[F.lit(n) for n in (1, 1, 0, 0, 0)])}
+    row = [closing.get(field.name, F.lit(None)).cast(field.dataType).alias(field.name) for field in schemas.TABLES["ratings"]]
+    if not delivered("ratings", "end"):
+        deliver("ratings", spark.range(1).select(*row), "end")
     join_arrivals()
-    return spark.read.schema(schema).parquet(out)
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("_batch", T.LongType())])).parquet(out).drop("_batch")
 
 
 # ------------------------------------------------ current rating per pair

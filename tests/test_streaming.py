@@ -197,3 +197,17 @@ def test_tags_while_rating_at_the_edges_and_after_a_stop(spark):
         found = streams.streaming_tags_while_rating(spark, tag_rows, rating_rows, run_dir).collect()
         assert len(found) == 3 and {tuple(r)[:4]: tuple(r)[4:] for r in found} == expected
     assert streams.streaming_tags_while_rating(spark, tag_rows.limit(0), rating_rows.limit(0), run_dir + "-none").count() == 0
+
+
+def test_tags_while_rating_stores_only_rows_near_the_end_of_the_increment(spark):
+    # Made-up ratings of one user: one in every month of two years, and one in the last hour of the first.
+    year_end = 1_104_537_600  # 2005-01-01
+    times = [year_end + month * 30 * 86_400 for month in range(-11, 12)] + [year_end - 1800]
+    at = F.timestamp_add("SECOND", F.col("ts"), F.lit("1970-01-01").cast("timestamp_ntz"))
+    ratings = spark.createDataFrame([(1, 7, "4", ts) for ts in times], "user_id long, movie_id long, rating string, ts long").withColumn("received_at", at)
+    tags = spark.createDataFrame([(1, 7, "late hour", year_end + 60), (1, 7, "spring", year_end - 270 * 86_400)], "user_id long, movie_id long, tag string, ts long")
+    run_dir = tempfile.mkdtemp(prefix="reelscope-run-")
+    found = streams.streaming_tags_while_rating(spark, tags, ratings, run_dir).collect()
+    assert {(r["tag"], r["n_ratings"]) for r in found} == {("late hour", 2), ("spring", 1)}
+    stored = [spark.read.parquet(os.path.join(run_dir, "still_open", str(n))) for n in range(3)]
+    assert [sorted(r["ts"] for r in rows.collect()) for rows in stored] == [[year_end - 1800], [], []]
