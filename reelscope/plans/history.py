@@ -7,35 +7,44 @@ from pyspark.sql import functions as F
 
 from reelscope.functions.calendar import SECONDS_PER_DAY, month_start, utc_year
 from reelscope.functions.ratings import whole_stars
+from reelscope.workspace import shared_dir
 
 
-def _before(rows: DataFrame, key: str, name: str) -> DataFrame:
-    """(key, ts, {name}_n_before, {name}_avg_before) for every second in which the key has rows.
+#: A movie or user with more ratings than this has them spread over several tasks.
+ONE_TASK_ROWS = 2_000_000
 
-    Rows are counted per second, seconds are added up within their day, and days
-    within their key, so a key with very many rows is spread over many tasks.
+
+def _with_history(rows: DataFrame, key: str, name: str, one_task_rows: int) -> DataFrame:
+    """Add the number of the key's earlier rows ({name}_n), of their star values ({name}_n_stars) and their sum ({name}_sum).
+
+    Every row is moved once, to the others of its key. A key with very many rows is
+    split into months: rows are counted within their month, and what was before
+    that month, a small table, is added.
     """
-    sums = ["n", "n_stars", "sum_stars"]
-    seconds = rows.groupBy(key, "day", "ts").agg(
-        F.count(F.lit(1)).alias("n"), F.count("stars").alias("n_stars"), F.coalesce(F.sum("stars"), F.lit(0)).alias("sum_stars")
-    )
-    earlier_days = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_seconds = Window.partitionBy(key, "day").orderBy("ts").rowsBetween(Window.unboundedPreceding, -1)
-    days = seconds.groupBy(key, "day").agg(*[F.sum(c).alias(c) for c in sums])
-    days = days.select(key, "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"{c}_until") for c in sums])
-    seconds = seconds.select(key, "day", "ts", *[F.coalesce(F.sum(c).over(earlier_seconds), F.lit(0)).alias(c) for c in sums])
-    n, n_stars, sum_stars = (F.col(c) + F.col(f"{c}_until") for c in sums)
-    mean = F.try_divide(sum_stars.cast("double"), n_stars)
-    return seconds.join(days, [key, "day"]).select(key, "ts", n.alias(f"{name}_n_before"), mean.alias(f"{name}_avg_before"))
+    many = rows.groupBy(key).count().where(F.col("count") > one_task_rows).select(key).checkpoint()
+    month = F.floor(F.col("ts") / (30 * SECONDS_PER_DAY))
+    counts = {"n": F.count(F.lit(1)), "n_stars": F.count("stars"), "sum": F.sum(F.coalesce("stars", F.lit(0)))}
+    months = rows.join(F.broadcast(many), key).groupBy(key, month.alias("month")).agg(*[count.alias(c) for c, count in counts.items()])
+    until = Window.partitionBy(key).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    months = months.select(key, "month", *[F.coalesce(F.sum(c).over(until), F.lit(0)).alias(f"{c}_until") for c in counts]).checkpoint()
+
+    split = rows.join(F.broadcast(many.withColumn("split", F.lit(True))), key, "left").withColumn("month", F.when(F.col("split"), month)).drop("split")
+    earlier = Window.partitionBy(key, "month").orderBy("ts").rangeBetween(Window.unboundedPreceding, -1)
+    counted = split.select("*", *[count.over(earlier).alias(f"{name}_{c}") for c, count in counts.items()])
+    added = [(F.coalesce(f"{name}_{c}", F.lit(0)) + F.coalesce(f"{c}_until", F.lit(0))).cast("long").alias(f"{name}_{c}") for c in counts]
+    return counted.join(F.broadcast(months), [key, "month"], "left").select(*rows.columns, *added)
 
 
-def rating_prior_history(ratings: DataFrame) -> DataFrame:
+def rating_prior_history(ratings: DataFrame, one_task_rows: int = ONE_TASK_ROWS) -> DataFrame:
     """Every timed rating with the number and mean of its movie's and of its user's ratings in earlier seconds."""
-    timed = ratings.where(F.col("ts").isNotNull())
-    rows = timed.select("user_id", "movie_id", "ts", whole_stars("rating").alias("stars"), F.floor(F.col("ts") / SECONDS_PER_DAY).alias("day"))
-    found = rows.drop("day").join(_before(rows, "movie_id", "movie"), ["movie_id", "ts"]).join(_before(rows, "user_id", "user"), ["user_id", "ts"])
+    shared_dir(ratings.sparkSession)
+    rows = ratings.where(F.col("ts").isNotNull()).select("user_id", "movie_id", "ts", whole_stars("rating").alias("stars"))
+    # Users come first: their numbers are small, so they take little space on the way to the movies.
+    found = _with_history(_with_history(rows, "user_id", "user", one_task_rows), "movie_id", "movie", one_task_rows)
+    movie_mean, user_mean = (F.try_divide(F.col(f"{name}_sum").cast("double"), F.col(f"{name}_n_stars")) for name in ("movie", "user"))
     return found.select(
-        "user_id", "movie_id", "ts", "stars", "movie_n_before", "movie_avg_before", "user_n_before", "user_avg_before"
+        "user_id", "movie_id", "ts", "stars", F.col("movie_n").alias("movie_n_before"), movie_mean.alias("movie_avg_before"),
+        F.col("user_n").alias("user_n_before"), user_mean.alias("user_avg_before"),
     )
 
 

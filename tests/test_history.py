@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from reelscope import jobs
-from reelscope.plans.history import forecast_errors
+from reelscope.plans.history import forecast_errors, rating_prior_history
 from reelscope.plans.monthly_raters import merge_summaries, month_summaries, raters_by_month_range
 from reelscope.sources import tables as T
+from tests import fixtures
 from tests.compare import duckdb_result
 
 
@@ -37,6 +38,29 @@ def test_ranges_of_months_are_close_to_exact_counts(spark, sf001):
     assert len(errors) == len(found) and errors[int(0.95 * len(errors))] <= 0.03 and errors[-1] <= 0.1
 
 
+def test_prior_history_of_movies_and_users_spread_over_tasks(spark):
+    # Made-up ratings over some years, several in the same second.
+    rows = [(n % 5, n % 7 // 3, ("5", "2.5", "x", None)[n % 4], 1_000_000_000 + n * n % 41 * 3_000_000) for n in range(200)]
+    stars = {"5": 5, "2.5": 2}
+
+    def before(ts, others):
+        earlier = [stars.get(rating) for *_, rating, at in others if at < ts]
+        known = [value for value in earlier if value is not None]
+        return len(earlier), sum(known) / len(known) if known else None
+
+    expected = [
+        (u, m, ts, stars.get(r), *before(ts, [x for x in rows if x[1] == m]), *before(ts, [x for x in rows if x[0] == u])) for u, m, r, ts in rows
+    ]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating string, ts long")
+    for one_task_rows in (50, 1_000):
+        assert sorted(map(str, map(tuple, rating_prior_history(ratings, one_task_rows).collect()))) == sorted(map(str, expected))
+
+
+def test_prior_history_moves_every_rating_only_twice(spark):
+    plan = rating_prior_history(fixtures.ratings(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
 def test_jobs_of_an_empty_feed(spark):
     empty = spark.createDataFrame([], "user_id long, movie_id long, rating string, ts long, received_at timestamp_ntz")
     assert raters_by_month_range(month_summaries(empty)).count() == 0
