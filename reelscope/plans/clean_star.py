@@ -27,9 +27,12 @@ def current_ratings(usable: DataFrame) -> DataFrame:
 
 
 def widen(current: DataFrame, catalog: DataFrame, raters: DataFrame) -> DataFrame:
-    """Current ratings with their movie's title and genres and their rater's gender and age."""
+    """Current ratings with their movie's title and genres and their rater's gender and age.
+
+    Titles come last, so that they are not moved with every rating to its rater.
+    """
     titles = catalog.select("movie_id", trim_ws("title").alias("title"), "genres")
     return (
-        current.join(titles, "movie_id").join(raters.select("user_id", "gender", "age"), "user_id")
+        current.join(raters.select("user_id", "gender", "age"), "user_id").join(titles, "movie_id")
         .select("user_id", "movie_id", "rating", "event_date", "title", "genres", "gender", "age")
     )
