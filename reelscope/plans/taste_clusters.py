@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelscope.operators.rater_blocks import Block, RaterBlocks, rater_blocks
 from reelscope.plans.quality import latest_rating_per_pair
 from reelscope.workspace import shared_dir
 
 
-def _surprises(rated: DataFrame) -> DataFrame:
-    """Add `surprise`: stars minus the user's mean minus the movie's mean plus the overall mean."""
-    overall = rated.agg(F.avg("stars")).first()[0] or 0.0
-    by_user = rated.groupBy("user_id").agg(F.avg("stars").alias("user_mean"))
-    by_movie = rated.groupBy("movie_id").agg(F.avg("stars").alias("movie_mean"))
-    surprise = F.col("stars") - F.col("user_mean") - F.col("movie_mean") + F.lit(overall)
-    return rated.join(by_user, "user_id").join(by_movie, "movie_id").select("user_id", "movie_id", "stars", surprise.alias("surprise"))
+def _surprise(block: Block, movie_means: np.ndarray, overall: float) -> np.ndarray:
+    """Each rating's stars minus its user's mean minus its movie's mean plus the overall mean."""
+    user_means = block.per_rater(block.values) / block.n_rated
+    return block.values - user_means[block.raters] - movie_means[block.places] + overall
 
 
-def cluster_by_surprise(surprises: DataFrame, n_clusters: int = 8, rounds: int = 12) -> DataFrame:
-    """Put movies whose surprises go together, rater by rater, into one cluster: (movie_id, cluster from 0).
+def cluster_by_surprise(stars: RaterBlocks, spark: SparkSession, n_clusters: int = 8, rounds: int = 12) -> DataFrame:
+    """Put movies whose surprises go together, rater by rater, into one cluster.
 
     Every round sums each rater's surprises per cluster. A movie then fits the
     cluster whose sums agree most with its own surprises, next to what chance
@@ -27,33 +27,43 @@ def cluster_by_surprise(surprises: DataFrame, n_clusters: int = 8, rounds: int =
     round, so that they don't all swap places. The least rated movie of each
     cluster stays, so no cluster runs empty; fewer movies than clusters get one each.
 
-    Raters are reduced to one row of sums, and movies to one of scores: no pair of
-    movies or ratings is ever written out.
+    Ratings stay in their blocks. A round moves one row of sums per task and movie
+    that may change its cluster. Columns: movie_id, cluster from 0, n and total of its stars.
     """
-    shared_dir(surprises.sparkSession)
-    sizes = surprises.groupBy("movie_id").agg(F.count("*").alias("n"))
-    staying = {row["movie_id"]: k for k, row in enumerate(sizes.orderBy("n", "movie_id").limit(n_clusters).collect())}
-    if not staying:
-        return surprises.select("movie_id", F.lit(0).alias("cluster"))
-    fixed = F.create_map(*[F.lit(x) for pair in staying.items() for x in pair])[F.col("movie_id")]
-    clusters = sizes.select("movie_id", F.coalesce(fixed, F.pmod(F.xxhash64("movie_id"), F.lit(len(staying))).cast("int")).alias("cluster")).checkpoint()
-    every = range(len(staying))
+    ids, n = stars.movie_ids, max(1, min(n_clusters, len(stars.movie_ids)))
+    means, overall = stars.totals / stars.n_ratings, stars.totals.sum() / max(1, stars.n_ratings.sum())
+    movies = spark.createDataFrame(pa.table({"movie_id": ids, "n": stars.n_ratings, "total": stars.totals}), "movie_id long, n long, total double")
+    turns = [F.pmod(F.xxhash64("movie_id", F.lit(turn)), F.lit(2)) == 0 for turn in range(rounds)]
+    drawn = movies.select("movie_id", F.pmod(F.xxhash64("movie_id"), F.lit(n)).alias("cluster"), *[may.alias(f"turn{k}") for k, may in enumerate(turns)])
+    drawn = drawn.toArrow().sort_by("movie_id")
+    clusters, staying = drawn["cluster"].to_numpy().astype(np.int8 if n < 128 else np.int64), np.lexsort((ids, stars.n_ratings))[:n]
+    clusters[staying] = np.arange(len(staying))
+
+    def best(sums: np.ndarray) -> np.ndarray:
+        fit = sums[:n] / np.sqrt(sums[n:] + 1)
+        return n - 1 - np.argmax(fit[::-1], axis=0)  # the last one of equals
+
     for turn in range(rounds):
-        placed = surprises.join(clusters, "movie_id")
-        own = [F.when(F.col("cluster") == k, F.col("surprise")) for k in every]
-        totals = placed.groupBy("user_id").agg(
-            *[F.coalesce(F.sum(own[k]), F.lit(0.0)).alias(f"sum{k}") for k in every], *[F.count(own[k]).alias(f"n{k}") for k in every]
-        )
-        # A rating makes no pair with itself.
-        itself = [(F.col("cluster") == k).cast("int") for k in every]
-        agree = [F.sum(F.col("surprise") * (F.col(f"sum{k}") - itself[k] * F.col("surprise"))) for k in every]
-        pairs = [F.sum(F.col(f"n{k}") - itself[k]) for k in every]
-        fits = placed.join(totals, "user_id").groupBy("movie_id", "cluster").agg(
-            F.array_max(F.array(*[F.struct((agree[k] / F.sqrt(pairs[k] + 1)).alias("fit"), F.lit(k).alias("k")) for k in every])).alias("best")
-        )
-        moves = fixed.isNull() & (F.pmod(F.xxhash64("movie_id", F.lit(turn)), F.lit(2)) == 0)
-        clusters = fits.select("movie_id", F.when(moves, F.col("best.k")).otherwise(F.col("cluster")).alias("cluster")).checkpoint()
-    return clusters
+        moves = drawn[f"turn{turn}"].to_numpy().copy()
+        moves[staying] = False
+        if not moves.any():
+            continue
+
+        def agreement(block: Block, at: np.ndarray, clusters=clusters, moves=moves) -> np.ndarray:
+            surprise, raters, own = _surprise(block, means[at], overall), block.raters, clusters[at][block.places]
+            cell, size = raters * n + own, len(block.user_ids) * n
+            sums, counts = np.bincount(cell, surprise, size).reshape(-1, n), np.bincount(cell, minlength=size).reshape(-1, n)
+            some = moves[at][block.places]
+            surprise, raters, own, places = surprise[some], raters[some], own[some], block.places[some]
+            # A rating makes no pair with itself.
+            agree = [np.bincount(places, surprise * (sums[raters, k] - (own == k) * surprise), len(at)) for k in range(n)]
+            pairs = [np.bincount(places, counts[raters, k] - (own == k), len(at)) for k in range(n)]
+            return np.stack(agree + pairs)
+
+        clusters = clusters.copy()
+        clusters[moves] = stars.sums(agreement, moves, best)[0]
+    found = pa.table({"movie_id": ids, "cluster": clusters.astype(np.int32), "n": stars.n_ratings, "total": stars.totals})
+    return spark.createDataFrame(found, "movie_id long, cluster int, n long, total double")
 
 
 def movie_taste_clusters_profile(ratings: DataFrame, movies: DataFrame, n_clusters: int = 8) -> DataFrame:
@@ -64,11 +74,12 @@ def movie_taste_clusters_profile(ratings: DataFrame, movies: DataFrame, n_cluste
     """
     shared_dir(ratings.sparkSession)
     rated = latest_rating_per_pair(ratings).where(F.col("stars").isNotNull()).select("user_id", "movie_id", "stars")
-    surprises = _surprises(rated.join(movies.select("movie_id").distinct(), "movie_id").checkpoint()).checkpoint()
-    clusters = cluster_by_surprise(surprises, n_clusters)
+    rated = rated.join(movies.select("movie_id").distinct(), "movie_id", "left_semi").withColumnRenamed("stars", "value").checkpoint()
+    stars = rater_blocks(rated)
+    clusters = cluster_by_surprise(stars, ratings.sparkSession, n_clusters).checkpoint()
+    stars.unpersist()
 
-    per_movie = surprises.groupBy("movie_id").agg(F.count("*").alias("n"), F.sum("stars").alias("total")).join(clusters, "movie_id")
-    profiles = per_movie.groupBy("cluster").agg(
+    profiles = clusters.groupBy("cluster").agg(
         F.array_sort(F.collect_list("movie_id")).alias("movie_ids"), F.count("*").alias("n_movies"), (F.sum("total") / F.sum("n")).alias("avg_rating")
     )
     genres = movies.select("movie_id", F.explode(F.split("genres", r"\|")).alias("genre")).distinct()
