streaming_windowed_counts_watermark_final: restart from snapshots

Symptom: Every yearly increment took longer than the one before, however few ratings it held.
Evidence: The stream restarts for each year and repeated all state changes of the years before. With 0.94 million ratings, reading and counting one year took 2 CPU seconds at first and 13 near the end.
Fix: This stream now stores its state as snapshots instead of changes, so that a restart loads only the windows that are still kept. Runs begun with stored changes can go on.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4607 -> 2364 s, shuffle 0.97 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 20.89 -> 20.89 GB, longest task 25 -> 6 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 20656 -> 12504 s, shuffle 5.76 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 124.77 -> 124.77 GB, longest task 93 -> 40 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3322 -> 2522 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 20.37 -> 20.37 GB, longest task 15 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -50,16 +50,20 @@ def table_stream(
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession, changelog: bool = True) -> Iterator[None]:
     """Streams started meanwhile keep their state on disk, in a few parts per core; settings of the session come back.
 
     Each part costs several files per micro-batch, however little it holds. A
-    checkpoint that exists already keeps the settings it was begun with.
+    checkpoint that exists already keeps the kind and number of parts it was begun with.
+
+    With `changelog`, a micro-batch stores what it changed, and a restart repeats
+    all changes since the last snapshot. Without, it stores a snapshot itself, which
+    suits streams that are restarted after every few micro-batches.
     """
     parts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
     settings = {
         f"{_STATE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{_STATE}.rocksdb.changelogCheckpointing.enabled": str(changelog).lower(),
         f"{_STATE}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(parts),
     }
@@ -76,9 +80,9 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def run_to_end(writer, checkpoint: str) -> None:
-    """Start a stream that processes everything available now, and wait for it."""
-    with state_on_disk(SparkSession.active()):
+def run_to_end(writer, checkpoint: str, changelog: bool = True) -> None:
+    """Start a stream that processes everything available now, and wait for it; see `state_on_disk` for `changelog`."""
+    with state_on_disk(SparkSession.active(), changelog):
         query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     try:
         query.awaitTermination()

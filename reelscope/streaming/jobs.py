@@ -134,7 +134,8 @@ def streaming_windowed_counts_by_increment(
         counts = timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", window).alias("w"), "movie_id").agg(F.count(F.lit(1)).alias("n_rows"))
         start = F.timestamp_add("SECOND", F.unix_seconds("w.start"), F.lit("1970-01-01").cast("timestamp_ntz"))
         writer = counts.select(start.alias("window_start"), "movie_id", "n_rows").writeStream.outputMode("append").format("parquet").option("path", out)
-        run_to_end(writer, _checkpoint(run_dir, "closed_windows"))
+        # Every year restarts the stream, which must not repeat the changes of all years before.
+        run_to_end(writer, _checkpoint(run_dir, "closed_windows"), changelog=False)
     return spark.read.schema(schema).parquet(out) if years else spark.createDataFrame([], schema)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import glob
 import os
 import tempfile
 
@@ -12,7 +14,7 @@ from reelscope import jobs
 from reelscope.plans import reference_sql
 from reelscope.sources import tables as T
 from reelscope.streaming import jobs as streams
-from reelscope.streaming.feeds import read_version, state_on_disk, upsert_by_key
+from reelscope.streaming.feeds import read_version, run_to_end, state_on_disk, upsert_by_key
 from tests.compare import assert_same_rows
 
 PARTS = 4
@@ -211,3 +213,22 @@ def test_tags_while_rating_stores_only_rows_near_the_end_of_the_increment(spark)
     assert {(r["tag"], r["n_ratings"]) for r in found} == {("late hour", 2), ("spring", 1)}
     stored = [spark.read.parquet(os.path.join(run_dir, "still_open", str(n))) for n in range(3)]
     assert [sorted(r["ts"] for r in rows.collect()) for rows in stored] == [[year_end - 1800], [], []]
+
+
+def test_closed_windows_restart_from_snapshots_and_not_from_all_changes(spark, monkeypatch):
+    # Made-up ratings: one that is late for a closed window, one without a time, and one movie without an id.
+    schema = "user_id long, movie_id long, rating string, ts long, received_at timestamp_ntz"
+    day, at = 86_400, lambda year: datetime.datetime(year, 6, 1)
+    first = [(1, 7, "4", 10 * day, at(2001)), (1, 7, "4", 10 * day, at(2001)), (2, None, "4", 10 * day, at(2001)), (3, 7, "4", None, at(2001))]
+    later = [(1, 7, "4", 20 * day, at(2002)), (4, 8, "4", 10 * day, at(2003)), (5, 8, "4", 30 * day, at(2003))]
+    run_dir = tempfile.mkdtemp(prefix="reelscope-run-")
+    # The first year is stored as changes, and the stream goes on from these.
+    with monkeypatch.context() as patched:
+        patched.setattr(streams, "run_to_end", lambda writer, checkpoint, **_: run_to_end(writer, checkpoint))
+        streams.streaming_windowed_counts_by_increment(spark, spark.createDataFrame(first, schema), run_dir)
+    state = os.path.join(run_dir, "_checkpoints", "closed_windows", "state")
+    before = set(glob.glob(f"{state}/**/*.changelog", recursive=True))
+    found = streams.streaming_windowed_counts_by_increment(spark, spark.createDataFrame(first + later, schema), run_dir)
+    rows = {((r["window_start"] - datetime.datetime(1970, 1, 1)).days, r["movie_id"]): r["n_rows"] for r in found.collect()}
+    assert found.count() == 3 and rows == {(10, 7): 2, (10, None): 1, (20, 7): 1}
+    assert before and set(glob.glob(f"{state}/**/*.changelog", recursive=True)) <= before
